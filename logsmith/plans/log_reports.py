@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsmith.operators import clients, dedupe, quality, reports, stats, traffic
+from logsmith.operators import clients, dedupe, graph, quality, reports, sessions, stats, traffic
 from logsmith.sources.tables import read_logs
 
 
@@ -182,3 +182,23 @@ def width_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def params_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.params_consistency_check(_logs(spark, tables_dir))
+
+
+def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.client_sessions(_logs(spark, tables_dir))
+
+
+def session_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.session_daily_summary(sessions.client_sessions(_logs(spark, tables_dir)))
+
+
+def path_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.path_transitions(_logs(spark, tables_dir))
+
+
+def bounce_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.bounce_paths(_logs(spark, tables_dir))
+
+
+def path_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.path_rank(sessions.path_transitions(_logs(spark, tables_dir)))
