@@ -259,3 +259,12 @@ def top_params_per_path(logs: DataFrame, k: int = 3) -> DataFrame:
     counts = pairs.groupBy("path", "parameter", "value").agg(count_rows().alias("hits"))
     ranked = top_k_per_group(counts, ["path"], k, [F.desc("hits"), F.asc("parameter"), F.asc("value")])
     return ranked.select("path", F.col("rank").cast("int"), "parameter", "value", "hits")
+
+
+def param_key_stats(logs: DataFrame) -> DataFrame:
+    """Per parameter name: rows using it and exact distinct decoded values ('' included)."""
+    return (
+        explode_params(logs)
+        .groupBy("parameter")
+        .agg(count_rows().alias("requests"), F.count_distinct("value").alias("distinct_values"))
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsmith.operators import clients, dedupe, graph, quality, reports, sessions, stats, traffic
+from logsmith.operators import approx, clients, dedupe, graph, models, quality, reports, sessions, stats, traffic
 from logsmith.sources.tables import read_logs
 
 
@@ -202,3 +202,31 @@ def bounce_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def path_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.path_rank(sessions.path_transitions(_logs(spark, tables_dir)))
+
+
+def param_key_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.param_key_stats(_logs(spark, tables_dir))
+
+
+def approx_distinct_clients_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_clients_per_day(_logs(spark, tables_dir))
+
+
+def approx_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_size_quantiles(_logs(spark, tables_dir))
+
+
+def approx_heavy_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_heavy_urls(_logs(spark, tables_dir))
+
+
+def approx_param_value_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_param_value_cardinality(_logs(spark, tables_dir))
+
+
+def client_behavior_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.client_behavior_clusters(_logs(spark, tables_dir))
+
+
+def traffic_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.traffic_forecast(_logs(spark, tables_dir))

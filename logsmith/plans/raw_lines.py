@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsmith.operators import dedupe, parse, quality
+from logsmith.operators import dedupe, models, parse, quality
 from logsmith.sources.tables import read_log_lines, read_table
 
 
@@ -40,3 +40,10 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_load_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_log_lines(spark, tables_dir).select("source_file")
     return quality.file_load_status(lines, read_table(spark, tables_dir, "load_journal"))
+
+
+def bot_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of every accepted address; the held-out ROC area is logged."""
+    logs = parse.parse_access_lines(_lines(spark, tables_dir), "line")
+    labels = read_table(spark, tables_dir, "client_labels")
+    return models.bot_classifier(logs, labels).scores
