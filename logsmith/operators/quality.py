@@ -32,7 +32,7 @@ NULL_FIELD_REPORT_SQL = " UNION ALL ".join(
     for c in LOG_COLUMNS
 )
 
-# Declared widths of the original relational table: characters for text
+# Declared widths of the relational log table layout: characters for text
 # columns, a signed 32-bit integer for the size.
 TEXT_WIDTHS = {"IPAddress": 15, "RequestMethod": 10, "URL": 255}
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1

@@ -78,11 +78,12 @@ def test_blank_lines_are_skipped(spark):
 
 
 def test_recorded_sample_rows(spark):
-    """The five rows the original loader stored, rendered back into lines."""
+    """Sample rows in the stored format, rendered back into lines."""
+    # Made-up lines with documentation addresses.
     lines = [
-        '62.82.168.113 - - [22/Jun/2024:02:42:22 +0000] "GET /signup?product_id=869 HTTP/1.1" 500 4228',
-        '93.228.77.196 - - [24/Jun/2024:20:53:22 +0000] "DELETE /index.html?category=home&category=fashion&product_id=610 HTTP/1.1" 404 2120',
-        '90.154.68.175 - - [21/Jun/2024:20:32:22 +0000] "POST /index.html?category=home HTTP/1.1" 200 1988',
+        '192.0.2.10 - - [22/Jun/2024:02:42:22 +0000] "GET /signup?product_id=869 HTTP/1.1" 500 4228',
+        '198.51.100.7 - - [24/Jun/2024:20:53:22 +0000] "DELETE /index.html?category=home&category=fashion&product_id=610 HTTP/1.1" 404 2120',
+        '203.0.113.5 - - [21/Jun/2024:20:32:22 +0000] "POST /index.html?category=home HTTP/1.1" 200 1988',
     ]
     rows = parse_lines(spark.createDataFrame([(x,) for x in lines], "value string")).collect()
     got = {r["QueryParams"] for r in rows}
