@@ -259,3 +259,38 @@ SELECT CASE WHEN "ResponseSize" < 0 THEN -1 WHEN "ResponseSize" = 0 THEN 0
   count(*) AS requests, CAST(sum("ResponseSize") AS BIGINT) AS bytes
 FROM access_log WHERE "ResponseSize" IS NOT NULL GROUP BY 1
 """
+
+
+def path_error_rates(logs: DataFrame) -> DataFrame:
+    """Per URL path, any status: rows, error rows and error rate, to find failing pages."""
+    return (
+        logs.where(F.col("URL").isNotNull())
+        .groupBy(url_path().alias("path"))
+        .agg(count_rows().alias("requests"), count_errors().alias("errors"))
+        .withColumn("error_rate", (F.col("errors") / F.col("requests")).cast("double"))
+    )
+
+
+PATH_ERROR_RATES_SQL = f"""
+SELECT {PATH_SQL} AS path, count(*) AS requests, count(*) FILTER (WHERE {IS_ERROR_SQL}) AS errors,
+  CAST(count(*) FILTER (WHERE {IS_ERROR_SQL}) AS DOUBLE) / count(*) AS error_rate
+FROM access_log WHERE "URL" IS NOT NULL GROUP BY 1
+"""
+
+
+def hourly_status_class_bytes(logs: DataFrame) -> DataFrame:
+    """Rows and bytes per UTC hour of day and status class, for capacity planning."""
+    return (
+        _timed(logs)
+        .groupBy(utc_hour(F.col("Timestamp")).alias("hour"), status_class().alias("status_class"))
+        .agg(count_rows().alias("requests"), bytes_or_zero().alias("bytes"))
+    )
+
+
+HOURLY_STATUS_CLASS_BYTES_SQL = f"""
+SELECT {UTC_HOUR_SQL} AS hour,
+  CASE WHEN "StatusCode" BETWEEN 100 AND 599 THEN CAST("StatusCode" // 100 AS VARCHAR) || 'xx' ELSE 'other' END
+    AS status_class,
+  count(*) AS requests, CAST(coalesce(sum("ResponseSize"), 0) AS BIGINT) AS bytes
+FROM access_log WHERE "Timestamp" IS NOT NULL GROUP BY 1, 2
+"""

@@ -230,3 +230,11 @@ def client_behavior_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def traffic_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.traffic_forecast(_logs(spark, tables_dir))
+
+
+def path_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.path_error_rates(_logs(spark, tables_dir))
+
+
+def hourly_status_class_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.hourly_status_class_bytes(_logs(spark, tables_dir))
