@@ -1,0 +1,36 @@
+"""Connected components of a graph given as edges, by alternating large-star and small-star steps.
+
+Every step is a grouped minimum and a join, so a node with very many edges is
+spread over tasks, and the number of edges never grows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from logsmith.llm.tables import keep
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``node, root`` for every node of ``edges`` (``a, b``): the root is the smallest node that it reaches."""
+    pairs = edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
+    pairs = keep(pairs, "edges")
+    seen = None
+    while (state := _digest(pairs)) != seen:
+        seen = state
+        # Large star: larger neighbours hang on the smallest neighbour.
+        both = pairs.union(pairs.select("root", "node"))
+        least = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("low"))
+        large = both.join(least, "node").where("root > node").select(F.col("root").alias("node"), F.col("low").alias("root"))
+        large = large.where("node <> root").distinct()
+        # Small star: smaller neighbours and the node itself hang on the smallest neighbour.
+        low = large.groupBy("node").agg(F.min("root").alias("low"))
+        small = large.join(low, "node").where("root <> low").select(F.col("root").alias("node"), F.col("low").alias("root"))
+        pairs = keep(small.union(low.select("node", "low")).distinct(), "edges")
+    return pairs
+
+
+def _digest(pairs: DataFrame) -> tuple:
+    """Equal for equal sets of rows."""
+    return tuple(pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "root")), F.sum(F.shiftright(F.xxhash64("root", "node"), 20))).first())
