@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsmith.llm import bpe, mixing, near, placement, quality, toxicity, vectors
+from logsmith.llm import bpe, mixing, near, placement, quality, repeats, toxicity, vectors
 from logsmith.sources.tables import read_table
 
 SHARDS = tuple(f"shard-{n:03d}" for n in range(64))
@@ -75,3 +75,17 @@ def near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 % or more of their four-word shingles."""
     found = near.near_duplicates(read_table(spark, tables_dir, "documents"), size=4, percent=85)
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte passages that occur more than once."""
+    cut = repeats.without_repeats(read_table(spark, tables_dir, "documents"))
+    bounds = F.col("removed")
+    lengths = F.transform(bounds, lambda at, i: F.when(i % 2 == 0, -at).otherwise(at))
+    return cut.select(
+        "row.doc_id",
+        "n_bytes",
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda total, x: total + x).alias("n_removed"),
+        (F.size(bounds) / 2).cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
