@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsmith.llm import bpe, mixing, near, placement, quality, repeats, toxicity, vectors
+from logsmith.llm import bpe, fingerprints, mixing, near, placement, private, quality, repeats, toxicity, vectors
 from logsmith.sources.tables import read_table
 
 SHARDS = tuple(f"shard-{n:03d}" for n in range(64))
@@ -89,3 +89,21 @@ def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.size(bounds) / 2).cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data, and how much of each known kind."""
+    found = private.personal_spans(read_table(spark, tables_dir, "documents"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("row.doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(joined("known"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of each document and of an edited version, and how alike both and the next document are."""
+    found = fingerprints.compare_with_edit_and_next(read_table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.as_string(F.col("print")).alias("fingerprint"), fingerprints.as_string(F.col("edited_print")).alias("edited_fingerprint"),
+        "near_edited", "near_next",
+    )
