@@ -94,12 +94,15 @@ def _only_in_each(cells: Column, size: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(PEEL_ROUNDS)), start, peel, done)
 
 
-def fingerprint(text: Column) -> Column:
-    """``level``, and for it and the next level the paragraph ``digests`` and the ``cells`` of the table."""
-    tables = lambda level: F.transform(
-        F.array(level, level + 1), lambda at: _let(_digests(text, at), lambda d: F.struct(d.alias("digests"), _table(d, SIZES[0]).alias("cells")))
-    )
-    return _let(_level(text), lambda level: F.struct(level.alias("level"), tables(level).alias("tables")))
+def paragraphs(text: Column) -> Column:
+    """``level``, and the paragraph digests of the text for it and the next level."""
+    return _let(_level(text), lambda level: F.struct(level.alias("level"), F.transform(F.array(level, level + 1), lambda at: _digests(text, at)).alias("digests")))
+
+
+def fingerprint(digests: Column) -> Column:
+    """From ``paragraphs(text)``: ``level``, and ``tables`` with the ``digests`` and ``cells`` of each level."""
+    table = lambda d: F.struct(d.alias("digests"), _table(d, SIZES[0]).alias("cells"))
+    return _let(digests, lambda d: F.struct(d["level"].alias("level"), F.transform(d["digests"], table).alias("tables")))
 
 
 def as_string(print_: Column) -> Column:
@@ -155,18 +158,19 @@ def compare_with_edit_and_next(docs: DataFrame) -> DataFrame:
     Repeated rows are one document in the order and give repeated results.
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce("text", F.lit("")).alias("text")).dropDuplicates(["doc_id", "text_hash"])
-    texts = texts.withColumn("print", fingerprint(F.col("text")))
     t, order = texts.alias("t"), next_documents(docs).alias("o")
     sizes = docs.groupBy("doc_id", F.xxhash64("text").alias("text_hash")).agg(F.max(F.floor(F.coalesce(F.length("text"), F.lit(0)) / 4)).alias("quarter")).alias("q")
     same = lambda a, b: F.col(f"{a}.doc_id").eqNullSafe(F.col(f"{b}.doc_id")) & (F.col(f"{a}.text_hash") == F.col(f"{b}.text_hash"))
     order = order.join(sizes, same("o", "q")).select("o.*", "quarter").alias("o")
     after = order.join(t, F.col("next_id").eqNullSafe(F.col("t.doc_id")) & (F.col("next_hash") == F.col("t.text_hash"))).select(
-        "o.doc_id", "o.text_hash", "copies", "quarter", F.left("t.text", F.col("quarter").cast("int")).alias("start"), F.col("t.print").alias("next_print")
+        "o.doc_id", "o.text_hash", "copies", "quarter", F.left("t.text", F.col("quarter").cast("int")).alias("start"), paragraphs(F.col("t.text")).alias("next_digests")
     ).alias("a")
     pairs = t.join(after, same("t", "a"))
     size = F.length("text")
     edited = F.concat(F.left("text", (size - F.col("quarter")).cast("int")), "start")
-    pairs = pairs.select("t.doc_id", "copies", size.cast("long").alias("n_chars"), edited.alias("edited"), "print", "next_print")
-    pairs = pairs.withColumn("edited_print", fingerprint(F.col("edited")))
+    pairs = pairs.select("t.doc_id", "copies", size.cast("long").alias("n_chars"), edited.alias("edited"), paragraphs(F.col("text")).alias("digests"), "next_digests")
+    pairs = pairs.withColumn("edited_digests", paragraphs(F.col("edited")))
+    prints = {name: fingerprint(F.col(f"{kind}digests")) for name, kind in (("print", ""), ("edited_print", "edited_"), ("next_print", "next_"))}
+    pairs = pairs.select("copies", "doc_id", "n_chars", "edited", *[p.alias(name) for name, p in prints.items()])
     found = pairs.select("copies", "doc_id", "n_chars", "edited", "print", "edited_print", likeness(F.col("print"), F.col("edited_print")).alias("near_edited"), likeness(F.col("print"), F.col("next_print")).alias("near_next"))
     return found.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("copies", "copy")
