@@ -72,6 +72,19 @@ def params_json(keys: Column, values: Column) -> Column:
     return F.concat(F.lit("{"), F.array_join(entries, ", "), F.lit("}"))
 
 
+# What is left of an object's text without its strings: one pair of outer
+# braces, in which values may hold further objects.
+_STRINGS = r'"(?:[^"\\]|\\.)*+"'
+_OBJECT = r"^\s*\{(?:[^{}]|\{[^{}]*\})*+\}\s*$"
+
+
 def params_map(params_text: Column) -> Column:
-    """Decode stored JSON text into a map; NULL for text that is not a JSON object."""
-    return F.from_json(params_text, PARAMS_TYPE)
+    """Decode stored JSON text into a map; NULL for text that is not exactly one JSON object.
+
+    A repeated key keeps its last value.
+    """
+    entries = F.map_entries(F.from_json(params_text, PARAMS_TYPE, {"allowSingleQuotes": "false"}))
+    later = lambda i: F.slice(entries, i + 2, F.size(entries))
+    last = F.filter(entries, lambda e, i: ~F.exists(later(i), lambda other: other["key"] == e["key"]))
+    whole = F.regexp_replace(params_text, _STRINGS, "").rlike(_OBJECT)
+    return F.when(whole, F.map_from_entries(last))

@@ -20,7 +20,7 @@ from logsmith.session import checkpoint_dir
 def path_rank(
     transitions: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-8,
     max_iterations: int = 1000,
 ) -> DataFrame:
     """Score of every path of the transition graph, self transitions dropped.
@@ -31,6 +31,7 @@ def path_rank(
     """
     spark = transitions.sparkSession
     checkpoint_dir(spark)
+    transitions = transitions.checkpoint()
     edges = transitions.where(F.col("from_path") != F.col("to_path")).select(
         F.col("from_path").alias("src"), F.col("to_path").alias("dst"), F.col("transitions").cast("double").alias("w")
     )
@@ -75,4 +76,6 @@ def path_rank(
         dangling_mass = summary["dangling_mass"] or 0.0
         if summary["change"] is not None and summary["change"] <= tolerance:
             break
+    else:
+        raise RuntimeError(f"path scores still change by more than {tolerance} after {max_iterations} iterations")
     return ranks.select(F.col("node").alias("path"), F.col("r").alias("score"))

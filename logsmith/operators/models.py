@@ -12,7 +12,7 @@ import logging
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from logsmith.functions.predicates import count_rows, is_error, url_path
 from logsmith.functions.time import truncate_seconds, utc_date, utc_hour
+from logsmith.session import checkpoint_dir, scratch_dir
 
 log = logging.getLogger(__name__)
 
@@ -118,6 +119,12 @@ def last_octet(ip):
     return F.substring_index(ip, ".", -1).try_cast("int")
 
 
+def _materialised(features: DataFrame) -> DataFrame:
+    """One row per client, computed once for fitting, checking and scoring."""
+    checkpoint_dir(features.sparkSession)
+    return features.checkpoint()
+
+
 @dataclass
 class BotModelResult:
     scores: DataFrame
@@ -133,7 +140,7 @@ def bot_classifier(logs: DataFrame, labels: DataFrame) -> BotModelResult:
     Addresses with an odd last octet are held out; the ROC area of the
     score on them is computed and logged.
     """
-    feats = client_features(logs)
+    feats = _materialised(client_features(logs))
     labelled = feats.join(latest_labels(labels), "ip")
     even = (last_octet(F.col("ip")) % 2) == 0
     train = labelled.where(even)
@@ -145,6 +152,10 @@ def bot_classifier(logs: DataFrame, labels: DataFrame) -> BotModelResult:
             LogisticRegression(labelCol="label", featuresCol="features", maxIter=200, regParam=0.1),
         ]
     ).fit(train)
+    # The fitted model holds its training session; the saved copy does not and so can be sent to executors.
+    saved = scratch_dir(logs.sparkSession, "bot-model")
+    model.write().save(saved)
+    model = PipelineModel.load(saved)
     auc = None
     if not held_out.isEmpty():
         scored = model.transform(held_out)
@@ -160,7 +171,7 @@ def bot_classifier(logs: DataFrame, labels: DataFrame) -> BotModelResult:
 
 def client_behavior_clusters(logs: DataFrame, k: int = 6, seed: int = 11) -> DataFrame:
     """K-means clusters of addresses over standardised behaviour features."""
-    feats = client_features(logs)
+    feats = _materialised(client_features(logs))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
@@ -184,9 +195,8 @@ def traffic_forecast(logs: DataFrame, half_life_days: float = 3.0) -> DataFrame:
     """Next day's requests and errors per UTC hour.
 
     Each hour's forecast is an exponentially weighted mean of the same hour
-    on past days (weight halves every ``half_life_days``), scaled by the
-    ratio of the last week's daily totals to the weighted mean day, so
-    both the daily cycle and a slow trend carry over.
+    on past days; the weight halves every ``half_life_days``, so a slow trend
+    carries over.  An hour without traffic on a day counts as zero.
     """
     hourly = (
         logs.where(F.col("Timestamp").isNotNull())
@@ -198,9 +208,10 @@ def traffic_forecast(logs: DataFrame, half_life_days: float = 3.0) -> DataFrame:
     weighted = hourly.crossJoin(F.broadcast(last_day)).withColumn(
         "w", F.exp(-decay * F.datediff("last_day", "day").cast("double"))
     )
-    per_hour = weighted.groupBy("hour", "last_day").agg(
-        (F.sum(F.col("w") * F.col("requests")) / F.sum("w")).alias("requests_forecast"),
-        (F.sum(F.col("w") * F.col("errors")) / F.sum("w")).alias("errors_forecast"),
+    all_days = weighted.select("day", "w").distinct().agg(F.sum("w").alias("all_w"))
+    per_hour = weighted.crossJoin(F.broadcast(all_days)).groupBy("hour", "last_day").agg(
+        (F.sum(F.col("w") * F.col("requests")) / F.first("all_w")).alias("requests_forecast"),
+        (F.sum(F.col("w") * F.col("errors")) / F.first("all_w")).alias("errors_forecast"),
         F.count(F.lit(1)).alias("history_days"),
     )
     next_day = F.date_add("last_day", 1)

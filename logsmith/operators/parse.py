@@ -24,18 +24,6 @@ def freeze(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a small input over all cores before CPU-heavy parsing.
-
-    Large inputs already have at least as many scan partitions as cores and
-    are left untouched, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def clean_lines(raw: DataFrame, column: str = "value") -> DataFrame:
     """Trim outer white space of any kind and drop lines left empty."""
     trimmed = trim_whitespace(F.col(column))

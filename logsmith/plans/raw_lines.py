@@ -9,7 +9,7 @@ from logsmith.sources.tables import read_log_lines, read_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse.spread(read_log_lines(spark, tables_dir).select("line"))
+    return read_log_lines(spark, tables_dir).select("line")
 
 
 def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_log_lines(spark, tables_dir).select("source_file", "received_at", "line")
-    return quality.late_arrivals(parse.spread(lines))
+    return quality.late_arrivals(lines)
 
 
 def file_load_status(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The arriving-files source and the late-row rule shared by every stream.
 
-Files are read as text with a fixed one-column schema, one file per
-micro-batch, oldest first: each file is one arrival group.  Lines are
+Files are read as text with a fixed one-column schema.  All files that have
+arrived since the last micro-batch make up the next one, so files delivered
+together are one arrival group and can't make each other's rows late.  Lines are
 parsed with the batch parser.  A row is late when its Timestamp is before
 the watermark, which is 24 hours before the largest Timestamp of earlier
 micro-batches.
@@ -39,14 +40,8 @@ def prepare_session(spark: SparkSession) -> None:
 
 
 def arriving_lines(spark: SparkSession, landing: str) -> DataFrame:
-    """Lines of arriving files, one file per micro-batch, oldest first."""
-    return (
-        spark.readStream.schema(RAW_SCHEMA)
-        .format("text")
-        .option("maxFilesPerTrigger", 1)
-        .option("latestFirst", "false")
-        .load(landing)
-    )
+    """Lines of arriving files; a micro-batch takes all that are new."""
+    return spark.readStream.schema(RAW_SCHEMA).format("text").load(landing)
 
 
 def parsed_stream(spark: SparkSession, landing: str) -> DataFrame:

@@ -79,7 +79,7 @@ def test_blank_lines_are_skipped(spark):
 
 def test_recorded_sample_rows(spark):
     """Sample rows in the stored format, rendered back into lines."""
-    # Made-up lines with documentation addresses.
+    # Recorded rows, rendered as lines; only the addresses were replaced by documentation addresses.
     lines = [
         '192.0.2.10 - - [22/Jun/2024:02:42:22 +0000] "GET /signup?product_id=869 HTTP/1.1" 500 4228',
         '198.51.100.7 - - [24/Jun/2024:20:53:22 +0000] "DELETE /index.html?category=home&category=fashion&product_id=610 HTTP/1.1" 404 2120',

@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 
 from logsmith.streaming import counts
-from logsmith.streaming.ingest import StreamPaths, read_quarantine, run_ingest
+from logsmith.operators.parse import parse_access_lines
+from logsmith.plans.ingest import ingest_access_logs, rerun_safe_ingest
+from logsmith.sources.store import read_store, write_store
+from logsmith.streaming.ingest import JOURNAL_SCHEMA, StreamPaths, _store_sink, read_quarantine, run_ingest, run_until_caught_up
 
 
 def line(ts: str, url: str) -> str:
@@ -24,6 +27,10 @@ def test_late_rows_are_cut_exactly_24_hours_behind(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     write_arrival(str(landing), "a.txt", [line("02/Mar/2024:12:00:00", "/first"), "garbage"], 1_000)
+    paths = StreamPaths(str(landing), str(tmp_path / "store"), str(tmp_path / "quarantine"), str(tmp_path / "ck"))
+    state_path = str(tmp_path / "state")
+    run_ingest(spark, paths)
+    counts.start_second_counts(spark, str(landing), state_path, str(tmp_path / "ck2")).awaitTermination()
     write_arrival(
         str(landing),
         "b.txt",
@@ -35,14 +42,46 @@ def test_late_rows_are_cut_exactly_24_hours_behind(spark, tmp_path):
         ],
         2_000,
     )
-    paths = StreamPaths(str(landing), str(tmp_path / "store"), str(tmp_path / "quarantine"), str(tmp_path / "ck"))
     stored = sorted(r["URL"] for r in run_ingest(spark, paths).collect())
     assert stored == ["/edge", "/first", "/next"]
     assert [r["reason"] for r in read_quarantine(spark, paths.quarantine).collect()] == ["no_match"]
 
-    state_path = str(tmp_path / "state")
     counts.start_second_counts(spark, str(landing), state_path, str(tmp_path / "ck2")).awaitTermination()
     state = counts.latest_state(spark, state_path, ["Timestamp"])
     windows = {r["requests"] for r in counts.windowed_counts(state, 5).collect()}
     assert sum(r["requests"] for r in state.collect()) == 4
     assert windows == {1, 2}
+
+
+def test_files_of_one_delivery_do_not_make_each_other_late(spark, tmp_path):
+    for order in ("ab", "ba"):
+        landing = tmp_path / order
+        landing.mkdir()
+        write_arrival(str(landing), f"{order[0]}.txt", [line("05/Mar/2024:12:00:00", "/new")], 1_000)
+        write_arrival(str(landing), f"{order[1]}.txt", [line("01/Mar/2024:12:00:00", "/old")], 1_001)
+        paths = StreamPaths(str(landing), *(str(tmp_path / f"{order}-{x}") for x in ("store", "quarantine", "ck")))
+        assert {r["URL"] for r in run_ingest(spark, paths).collect()} == {"/new", "/old"}
+
+
+def test_streams_and_batch_loads_share_a_store(spark, tmp_path):
+    raw = lambda urls: spark.createDataFrame([(line("02/Mar/2024:12:00:00", u),) for u in urls], "value string")
+    landing, store = tmp_path / "landing", str(tmp_path / "store")
+    landing.mkdir()
+    ingest_access_logs(raw(["/a", "/b", "/c"]), store, None)
+    write_arrival(str(landing), "1.txt", [line("02/Mar/2024:12:00:00", u) for u in ("/d", "/e")], 1_000)
+    paths = StreamPaths(str(landing), store, str(tmp_path / "quarantine"), str(tmp_path / "ck"))
+    assert run_until_caught_up(spark, paths) >= 0  # a batch without data may follow to move the watermark
+    assert read_store(spark, store).count() == 5
+    assert rerun_safe_ingest(spark, raw(["/d", "/f"]), store, None).rows == 1
+    write_arrival(str(landing), "2.txt", [line("02/Mar/2024:12:00:01", "/g"), line("02/Mar/2024:12:00:00", "/d")], 2_000)
+    assert sorted(r["URL"] for r in run_ingest(spark, paths).collect()) == ["/a", "/b", "/c", "/d", "/e", "/f", "/g"]
+
+
+def test_a_batch_that_only_started_appends_what_is_missing(spark, tmp_path):
+    paths = StreamPaths("", str(tmp_path / "store"), "", str(tmp_path / "ck"))
+    rows = parse_access_lines(spark.createDataFrame([(line("02/Mar/2024:12:00:00", u),) for u in ("/a", "/b")], "value string"))
+    write_store(rows.where("URL = '/a'"), paths.store)
+    spark.createDataFrame([(7, "started")], JOURNAL_SCHEMA).write.parquet(f"{paths.checkpoints}/store-batches")
+    for _ in range(2):  # the second time the batch is complete
+        _store_sink(paths)(rows, 7)
+        assert sorted(r["URL"] for r in read_store(spark, paths.store).collect()) == ["/a", "/b"]
