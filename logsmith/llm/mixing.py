@@ -86,7 +86,9 @@ def _cutoffs(tickets: DataFrame, targets: DataFrame) -> DataFrame:
         plan = keep(plan, "mix-plan")
     # The last bucket holds one document, or repeats of one: it goes to the nearer side.
     nearer = F.when(F.col("left") * 2 > F.col("edge_words"), F.lit(1 << shift)).otherwise(F.lit(0))
-    return plan.select("source", "source_size", "target", "passes", (F.col("cutoff") + nearer).alias("cutoff"))
+    partly = F.col("target") > F.col("passes") * F.col("source_size")
+    cutoff = F.when(partly, F.col("cutoff") + nearer).otherwise(F.lit(0))
+    return plan.select("source", "source_size", "target", "passes", cutoff.alias("cutoff"))
 
 
 def mix(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:
