@@ -4,18 +4,15 @@ Distinct counts use HyperLogLog++ (``approx_count_distinct``) and
 quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``);
 both merge per-task sketches, so no group is ever collected whole.
 
-Heavy hitters use a pruned local count: each task counts its own URLs and
-forwards only those holding at least ``epsilon`` of its rows.  A URL
-loses at most ``epsilon`` of each task's rows, so every estimate is at most
-``epsilon * T`` below the truth (T all rows), never above it, and at most
-1/epsilon URLs per task reach the shuffle.
+Heavy hitters use frequent-items sketches, which track a fixed number of URLs.
+Tasks share a fixed number of sketches, and these are merged at the end, so
+the last step stays the same size however large the input is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +25,8 @@ from logsmith.operators.reports import explode_params
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile summaries: the rank error is at most n / 10000.
 QUANTILE_ACCURACY = 10000
+# Sketches of frequent URLs that are merged in the last step.
+SKETCH_GROUPS = 256
 
 
 def approx_distinct_clients_per_day(logs: DataFrame) -> DataFrame:
@@ -55,41 +54,18 @@ def approx_size_quantiles(logs: DataFrame) -> DataFrame:
     )
 
 
-def _pruned_counts(epsilon: float):
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = []
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            parts.append(pdf["url"].value_counts())
-        if not parts:
-            return
-        counts = pd.concat(parts).groupby(level=0).sum()
-        kept = counts[counts >= epsilon * rows]
-        yield pd.DataFrame({"url": kept.index.astype(object), "hits": kept.values.astype("int64")})
-        # The task's row count travels as a row with a NULL url.
-        yield pd.DataFrame({"url": [None], "hits": [rows]})
-
-    return count
-
-
 def approx_heavy_urls(logs: DataFrame, share: float = 0.01, epsilon: float = 0.001) -> DataFrame:
-    """URLs with at least ``share`` of all rows, with counts within ``epsilon`` of all rows.
+    """URLs with at least ``share`` of all rows, with counts at most ``epsilon`` of all rows too high.
 
-    Reported are URLs whose estimate reaches ``share - epsilon``: that
-    includes every URL at or above ``share`` and none below it by more than
-    ``epsilon``.
+    That includes every URL at or above ``share`` and none below it by more
+    than ``epsilon``.
     """
-    urls = logs.where(F.col("URL").isNotNull()).select(F.col("URL").alias("url"))
-    local = urls.mapInPandas(_pruned_counts(epsilon), "url string, hits long")
-    merged = local.groupBy("url").agg(F.sum("hits").alias("hits"))
-    total = merged.where(F.col("url").isNull()).select(F.col("hits").alias("_total"))
-    return (
-        merged.where(F.col("url").isNotNull())
-        .crossJoin(F.broadcast(total))
-        .where(F.col("hits") >= (share - epsilon) * F.col("_total"))
-        .select("url", F.col("hits").cast("bigint").alias("hits"))
-    )
+    tracked, most = math.ceil(4 / epsilon), math.ceil(1 / (share - epsilon))
+    urls = logs.where(F.col("URL").isNotNull()).select("URL", (F.spark_partition_id() % SKETCH_GROUPS).alias("part"))
+    parts = urls.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(URL, {tracked})").alias("sketch"), count_rows().alias("rows"))
+    whole = parts.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rows").alias("rows"))
+    found = whole.select("rows", F.expr(f"inline(approx_top_k_estimate(sketch, {most}))").alias("url", "hits"))
+    return found.where(F.col("hits") >= share * F.col("rows")).select("url", F.col("hits").cast("bigint").alias("hits"))
 
 
 def approx_param_value_cardinality(logs: DataFrame) -> DataFrame:

@@ -5,23 +5,21 @@ sessionise, but it puts every row of one address into one task, and a
 crawler can hold a large share of all rows.  Sessions are therefore built
 in two levels:
 
-1. Rows are windowed per (address, time bucket).  Inside a bucket a new
-   *local* session starts at the first row and after every gap above the
-   limit.  A bucket's rows are bounded by the traffic of one address in
-   ``bucket_seconds``, not by the whole history of the address.
-2. Local sessions are aggregated (mergeable sums, minima and maxima) and
-   stitched per address: a local session continues the previous one when
-   its first request is at most the gap after the previous one's last
-   request.  An address has at most one local session per bucket plus one
-   per real session, so this window is bounded by time span, not volume.
-
-Every report below reads the stitched sessions or their local pieces;
-none of them sorts all rows of one address together.
+1. Rows are aggregated per (address, time bucket).  A bucket is no wider than
+   the allowed gap, so its requests always belong to one session and need no
+   sorting; a crawler's rows shrink in every task before the shuffle.
+2. The buckets are stitched per address: one continues the session of the
+   bucket before it when its first request is at most the gap after that
+   bucket's last request.  This window is bounded by the time span, not by
+   the number of requests.
+
+Only path transitions need the order of single rows.  They sort the requests
+of one address in one minute, never all of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsmith.functions.predicates import count_rows, is_error, url_path
@@ -29,105 +27,63 @@ from logsmith.functions.time import utc_date
 
 GAP_SECONDS = 1800
 BUCKET_SECONDS = 900
+ORDERED_BUCKET_SECONDS = 60
 
 
-def session_rows(logs: DataFrame, gap_seconds: int = GAP_SECONDS, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Rows with an address and a time, numbered into local sessions.
+def _requests(logs: DataFrame, gap_seconds: int, bucket_seconds: int) -> DataFrame:
+    """Rows with an address and a time: ip, bucket, sec (epoch seconds), URL, path, StatusCode, ResponseSize.
 
-    Columns: ip, sec (epoch seconds), URL, path, StatusCode, ResponseSize,
-    bucket, local_no, and the next row of the same bucket (next_path,
-    next_url, next_local_no) in session order: time, then path, then URL.
+    Buckets wider than the gap are narrowed to it.
     """
-    rows = logs.where(F.col("IPAddress").isNotNull() & F.col("Timestamp").isNotNull()).select(
+    sec = F.unix_seconds("Timestamp")
+    return logs.where(F.col("IPAddress").isNotNull() & F.col("Timestamp").isNotNull()).select(
         F.col("IPAddress").alias("ip"),
-        F.unix_seconds("Timestamp").alias("sec"),
+        F.floor(sec / min(bucket_seconds, gap_seconds)).alias("bucket"),
+        sec.alias("sec"),
         "URL",
         url_path().alias("path"),
         "StatusCode",
         "ResponseSize",
     )
-    rows = rows.withColumn("bucket", F.floor(F.col("sec") / bucket_seconds))
-    w = Window.partitionBy("ip", "bucket").orderBy("sec", "path", "URL")
-    prev = F.lag("sec").over(w)
-    rows = rows.withColumn("_starts", (prev.isNull() | (F.col("sec") - prev > gap_seconds)).cast("int"))
-    rows = rows.withColumn(
-        "local_no", F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    return rows.select(
-        "ip",
-        "sec",
-        "URL",
-        "path",
-        "StatusCode",
-        "ResponseSize",
-        "bucket",
-        "local_no",
-        F.lead("path").over(w).alias("next_path"),
-        F.lead("URL").over(w).alias("next_url"),
-        F.lead("local_no").over(w).alias("next_local_no"),
-    )
-
 
-def local_sessions(rows: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
-    """Local sessions with their measures and the global session they belong to.
 
-    Columns: ip, bucket, local_no, start, end, requests, errors, bytes,
-    first_row and last_row (structs of sec, path, URL), session_start
-    (epoch seconds of the first request of the stitched session).
-    """
-    order_key = F.struct("sec", "path", "URL")
-    pieces = rows.groupBy("ip", "bucket", "local_no").agg(
-        F.min("sec").alias("start"),
-        F.max("sec").alias("end"),
-        count_rows().alias("requests"),
-        F.count_if(is_error()).cast("bigint").alias("errors"),
-        F.sum("ResponseSize").alias("bytes"),
-        F.min(order_key).alias("first_row"),
-        F.max(order_key).alias("last_row"),
-    )
-    w = Window.partitionBy("ip").orderBy("bucket", "local_no")
-    prev_end = F.lag("end").over(w)
-    pieces = pieces.withColumn("_new", prev_end.isNull() | (F.col("start") - prev_end > gap_seconds))
-    pieces = pieces.withColumn("prev_last_row", F.lag("last_row").over(w))
-    return pieces.withColumn(
-        "session_start",
-        F.last(F.when(F.col("_new"), F.col("start")), ignorenulls=True).over(
-            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
-    )
+def _stitched(requests: DataFrame, gap_seconds: int, *measures: Column) -> DataFrame:
+    """One row per client and bucket: ip, bucket, start, end, the measures, whether it opens a session, and session_start."""
+    buckets = requests.groupBy("ip", "bucket").agg(F.min("sec").alias("start"), F.max("sec").alias("end"), *measures)
+    by_time = Window.partitionBy("ip").orderBy("bucket")
+    before = F.lag("end").over(by_time)
+    buckets = buckets.withColumn("opens", before.isNull() | (F.col("start") - before > gap_seconds))
+    start = F.last(F.when(F.col("opens"), F.col("start")), ignorenulls=True)
+    return buckets.withColumn("session_start", start.over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
 
 def client_sessions(
     logs: DataFrame, gap_seconds: int = GAP_SECONDS, bucket_seconds: int = BUCKET_SECONDS
 ) -> DataFrame:
-    """One row per session: ip, start, end, requests, errors, bytes, distinct paths."""
-    rows = session_rows(logs, gap_seconds, bucket_seconds)
-    pieces = local_sessions(rows, gap_seconds)
-    sessions = pieces.groupBy("ip", "session_start").agg(
-        F.max("end").alias("end"),
-        F.sum("requests").cast("bigint").alias("requests"),
-        F.sum("errors").cast("bigint").alias("errors"),
-        F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
-    )
-    # Distinct paths: deduplicate per local session first, then map each
-    # local session to its stitched session and deduplicate again.
-    local_paths = rows.where(F.col("path").isNotNull()).select("ip", "bucket", "local_no", "path").distinct()
-    owner = pieces.select("ip", "bucket", "local_no", "session_start")
-    paths = (
-        local_paths.join(owner, ["ip", "bucket", "local_no"])
-        .select("ip", "session_start", "path")
-        .distinct()
-        .groupBy("ip", "session_start")
-        .agg(count_rows().alias("paths"))
+    """One row per session: ip, start, end, requests, errors, bytes, distinct paths.
+
+    The session of each bucket comes from a narrow scan of addresses and
+    times; the measures are summed per path on the way to the distinct paths.
+    """
+    requests = _requests(logs, gap_seconds, bucket_seconds)
+    owner = _stitched(requests, gap_seconds).select("ip", "bucket", "session_start")
+    by_path = requests.groupBy("ip", "bucket", "path").agg(
+        F.max("sec").alias("end"),
+        count_rows().alias("requests"),
+        F.count_if(is_error()).alias("errors"),
+        F.sum("ResponseSize").alias("bytes"),
     )
-    return sessions.join(paths, ["ip", "session_start"], "left").select(
+    totals = [F.max("end").alias("end"), *(F.sum(c).alias(c) for c in ("requests", "errors", "bytes"))]
+    sessions = by_path.join(owner, ["ip", "bucket"]).groupBy("ip", "session_start", "path").agg(*totals)
+    sessions = sessions.groupBy("ip", "session_start").agg(*totals, F.count("path").alias("paths"))
+    return sessions.select(
         "ip",
         F.timestamp_seconds("session_start").alias("session_start"),
         F.timestamp_seconds("end").alias("session_end"),
-        "requests",
-        "errors",
-        "bytes",
-        F.coalesce(F.col("paths"), F.lit(0)).cast("bigint").alias("paths"),
+        F.col("requests").cast("bigint").alias("requests"),
+        F.col("errors").cast("bigint").alias("errors"),
+        F.coalesce(F.col("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
+        F.col("paths").cast("bigint").alias("paths"),
     )
 
 
@@ -146,34 +102,41 @@ FROM n GROUP BY ip, sid
 """
 
 
-def session_daily_summary(sessions: DataFrame) -> DataFrame:
+def session_daily_summary(
+    logs: DataFrame, gap_seconds: int = GAP_SECONDS, bucket_seconds: int = BUCKET_SECONDS
+) -> DataFrame:
     """Per UTC day of session start: sessions, mean requests, mean length, one-request sessions."""
-    duration = F.unix_seconds("session_end") - F.unix_seconds("session_start")
-    return sessions.groupBy(utc_date(F.col("session_start")).alias("day")).agg(
+    buckets = _stitched(_requests(logs, gap_seconds, bucket_seconds), gap_seconds, count_rows().alias("requests"))
+    sessions = buckets.groupBy("ip", "session_start").agg(F.max("end").alias("end"), F.sum("requests").alias("requests"))
+    return sessions.groupBy(utc_date(F.timestamp_seconds("session_start")).alias("day")).agg(
         count_rows().alias("sessions"),
         F.avg("requests").cast("double").alias("avg_requests"),
-        F.avg(duration).cast("double").alias("avg_duration_seconds"),
+        F.avg(F.col("end") - F.col("session_start")).cast("double").alias("avg_duration_seconds"),
         F.count_if(F.col("requests") == 1).cast("bigint").alias("single_request_sessions"),
     )
 
 
 def path_transitions(
-    logs: DataFrame, gap_seconds: int = GAP_SECONDS, bucket_seconds: int = BUCKET_SECONDS
+    logs: DataFrame, gap_seconds: int = GAP_SECONDS, bucket_seconds: int = ORDERED_BUCKET_SECONDS
 ) -> DataFrame:
     """How often a session goes from one path to the next, self transitions included.
 
-    Pairs inside a local session come from the row window; a pair that
-    straddles two local pieces of one stitched session comes from the
-    piece window (last row of one piece, first row of the next).
+    Requests follow each other by time, then path, then URL.  Pairs inside a
+    bucket come from a window over its rows; a pair that straddles two buckets
+    of one session is the last row of one and the first row of the next.
     """
-    rows = session_rows(logs, gap_seconds, bucket_seconds)
-    inside = rows.where(
-        (F.col("next_local_no") == F.col("local_no")) & F.col("URL").isNotNull() & F.col("next_url").isNotNull()
-    ).select(F.col("path").alias("from_path"), F.col("next_path").alias("to_path"))
-    pieces = local_sessions(rows, gap_seconds)
-    across = pieces.where(
-        ~F.col("_new") & F.col("prev_last_row.URL").isNotNull() & F.col("first_row.URL").isNotNull()
-    ).select(F.col("prev_last_row.path").alias("from_path"), F.col("first_row.path").alias("to_path"))
+    requests = _requests(logs, gap_seconds, bucket_seconds)
+    by_row = Window.partitionBy("ip", "bucket").orderBy("sec", "path", "URL")
+    rows = requests.select("path", "URL", F.lead("path").over(by_row).alias("next_path"), F.lead("URL").over(by_row).alias("next_url"))
+    inside = rows.where(F.col("URL").isNotNull() & F.col("next_url").isNotNull()).select(
+        F.col("path").alias("from_path"), F.col("next_path").alias("to_path")
+    )
+    row = F.struct("sec", "path", "URL")
+    buckets = _stitched(requests, gap_seconds, F.min(row).alias("first_row"), F.max(row).alias("last_row"))
+    buckets = buckets.withColumn("before", F.lag("last_row").over(Window.partitionBy("ip").orderBy("bucket")))
+    across = buckets.where(~F.col("opens") & F.col("before.URL").isNotNull() & F.col("first_row.URL").isNotNull()).select(
+        F.col("before.path").alias("from_path"), F.col("first_row.path").alias("to_path")
+    )
     return inside.unionByName(across).groupBy("from_path", "to_path").agg(count_rows().alias("transitions"))
 
 
@@ -193,15 +156,12 @@ WHERE url IS NOT NULL AND next_url IS NOT NULL GROUP BY 1, 2
 
 def bounce_paths(logs: DataFrame, gap_seconds: int = GAP_SECONDS, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Per entry path: sessions starting there and those with a single request."""
-    rows = session_rows(logs, gap_seconds, bucket_seconds)
-    pieces = local_sessions(rows, gap_seconds)
-    sessions = pieces.groupBy("ip", "session_start").agg(
-        F.sum("requests").alias("requests"),
-        F.min(F.struct("bucket", "local_no", "first_row")).alias("head"),
-    )
-    entries = sessions.where(F.col("head.first_row.URL").isNotNull())
+    first = F.min(F.struct("sec", "path", "URL")).alias("first_row")
+    buckets = _stitched(_requests(logs, gap_seconds, bucket_seconds), gap_seconds, count_rows().alias("requests"), first)
+    sessions = buckets.groupBy("ip", "session_start").agg(F.sum("requests").alias("requests"), F.min("first_row").alias("entry"))
     return (
-        entries.groupBy(F.col("head.first_row.path").alias("path"))
+        sessions.where(F.col("entry.URL").isNotNull())
+        .groupBy(F.col("entry.path").alias("path"))
         .agg(count_rows().alias("sessions"), F.count_if(F.col("requests") == 1).cast("bigint").alias("bounces"))
         .withColumn("bounce_rate", (F.col("bounces") / F.col("sessions")).cast("double"))
     )

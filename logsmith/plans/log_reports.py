@@ -1,240 +1,79 @@
-"""Report jobs over the stored log table ``access_log`` of a tables folder."""
+"""Report jobs over the stored log table ``access_log`` of a tables folder: functions of ``(spark, tables_dir)``."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logsmith.operators import approx, clients, dedupe, graph, models, quality, reports, sessions, stats, traffic
 from logsmith.sources.tables import read_logs
 
 
-def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_logs(spark, tables_dir)
-
-
-def success_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.successes(_logs(spark, tables_dir))
-
-
-def error_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.errors(_logs(spark, tables_dir))
-
-
-def daily_success_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.daily_success_counts(_logs(spark, tables_dir))
-
-
-def daily_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.daily_error_rate(_logs(spark, tables_dir))
-
-
-def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.status_counts(_logs(spark, tables_dir))
-
-
-def top_error_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_error_urls(_logs(spark, tables_dir))
-
-
-def error_path_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.error_path_share(_logs(spark, tables_dir))
-
-
-def path_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.path_share(_logs(spark, tables_dir))
-
-
-def hourly_request_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.hourly_request_counts(_logs(spark, tables_dir))
-
-
-def traffic_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.traffic_volume(_logs(spark, tables_dir))
-
-
-def hourly_avg_response_size(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.hourly_avg_response_size(_logs(spark, tables_dir))
-
-
-def top_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_urls(_logs(spark, tables_dir))
-
-
-def top_param_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_param_sets(_logs(spark, tables_dir))
-
-
-def top_param_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_param_pairs(_logs(spark, tables_dir))
-
-
-def explode_params(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.explode_params(_logs(spark, tables_dir))
-
-
-def top_error_paths_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_error_paths_per_day(_logs(spark, tables_dir))
-
-
-def top_params_per_path(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_params_per_path(_logs(spark, tables_dir))
-
-
-def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.daily_summary(_logs(spark, tables_dir))
-
-
-def daily_traffic_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.daily_traffic_volume(_logs(spark, tables_dir))
-
-
-def traffic_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.traffic_per_minute(_logs(spark, tables_dir))
-
-
-def busiest_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.busiest_seconds(_logs(spark, tables_dir))
-
-
-def status_class_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.status_class_by_day(_logs(spark, tables_dir))
-
-
-def hourly_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.hourly_error_rate(_logs(spark, tables_dir))
-
-
-def method_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.method_counts(_logs(spark, tables_dir))
-
-
-def error_rate_by_method(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.error_rate_by_method(_logs(spark, tables_dir))
-
-
-def status_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.status_by_hour(_logs(spark, tables_dir))
-
-
-def day_hour_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.day_hour_heatmap(_logs(spark, tables_dir))
-
-
-def error_rate_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.error_rate_anomalies(_logs(spark, tables_dir))
-
-
-def response_size_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.response_size_histogram(_logs(spark, tables_dir))
-
-
-def response_size_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats.response_size_percentiles(_logs(spark, tables_dir))
-
-
-def client_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clients.client_activity(_logs(spark, tables_dir))
-
-
-def top_client_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clients.top_client_addresses(_logs(spark, tables_dir))
-
-
-def distinct_clients_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clients.distinct_clients_per_day(_logs(spark, tables_dir))
-
-
-def new_vs_returning_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clients.new_vs_returning_clients(_logs(spark, tables_dir))
-
-
-def subnet_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clients.subnet_traffic(_logs(spark, tables_dir))
-
-
-def dominant_clients_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clients.dominant_clients_per_day(_logs(spark, tables_dir))
-
-
-def invalid_address_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clients.invalid_address_report(_logs(spark, tables_dir))
-
-
-def dedupe_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dedupe.dedupe_logs(_logs(spark, tables_dir))
-
-
-def duplicate_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dedupe.duplicate_row_report(_logs(spark, tables_dir))
-
-
-def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dedupe.preview_rows(_logs(spark, tables_dir))
-
-
-def null_field_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.null_field_report(_logs(spark, tables_dir))
-
-
-def width_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.width_violations(_logs(spark, tables_dir))
-
-
-def params_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.params_consistency_check(_logs(spark, tables_dir))
-
-
-def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sessions.client_sessions(_logs(spark, tables_dir))
-
-
-def session_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sessions.session_daily_summary(sessions.client_sessions(_logs(spark, tables_dir)))
-
-
-def path_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sessions.path_transitions(_logs(spark, tables_dir))
-
-
-def bounce_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sessions.bounce_paths(_logs(spark, tables_dir))
-
-
-def path_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.path_rank(sessions.path_transitions(_logs(spark, tables_dir)))
-
-
-def param_key_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.param_key_stats(_logs(spark, tables_dir))
-
-
-def approx_distinct_clients_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_distinct_clients_per_day(_logs(spark, tables_dir))
-
-
-def approx_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_size_quantiles(_logs(spark, tables_dir))
-
-
-def approx_heavy_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_heavy_urls(_logs(spark, tables_dir))
-
-
-def approx_param_value_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_param_value_cardinality(_logs(spark, tables_dir))
-
-
-def client_behavior_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.client_behavior_clusters(_logs(spark, tables_dir))
-
-
-def traffic_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.traffic_forecast(_logs(spark, tables_dir))
-
-
-def path_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.path_error_rates(_logs(spark, tables_dir))
-
-
-def hourly_status_class_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.hourly_status_class_bytes(_logs(spark, tables_dir))
+def over_logs(operator: Callable[[DataFrame], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The job that reads the log table and applies ``operator``."""
+
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return operator(read_logs(spark, tables_dir))
+
+    job.__name__, job.__doc__ = operator.__name__, operator.__doc__
+    return job
+
+
+success_requests = over_logs(reports.successes)
+error_requests = over_logs(reports.errors)
+daily_success_counts = over_logs(reports.daily_success_counts)
+daily_error_rate = over_logs(reports.daily_error_rate)
+status_counts = over_logs(reports.status_counts)
+top_error_urls = over_logs(reports.top_error_urls)
+error_path_share = over_logs(reports.error_path_share)
+path_share = over_logs(reports.path_share)
+hourly_request_counts = over_logs(reports.hourly_request_counts)
+traffic_volume = over_logs(reports.traffic_volume)
+hourly_avg_response_size = over_logs(reports.hourly_avg_response_size)
+top_urls = over_logs(reports.top_urls)
+top_param_sets = over_logs(reports.top_param_sets)
+top_param_pairs = over_logs(reports.top_param_pairs)
+explode_params = over_logs(reports.explode_params)
+top_error_paths_per_day = over_logs(reports.top_error_paths_per_day)
+top_params_per_path = over_logs(reports.top_params_per_path)
+daily_summary = over_logs(traffic.daily_summary)
+daily_traffic_volume = over_logs(traffic.daily_traffic_volume)
+traffic_per_minute = over_logs(traffic.traffic_per_minute)
+busiest_seconds = over_logs(traffic.busiest_seconds)
+status_class_by_day = over_logs(traffic.status_class_by_day)
+hourly_error_rate = over_logs(traffic.hourly_error_rate)
+method_counts = over_logs(traffic.method_counts)
+error_rate_by_method = over_logs(traffic.error_rate_by_method)
+status_by_hour = over_logs(traffic.status_by_hour)
+day_hour_heatmap = over_logs(traffic.day_hour_heatmap)
+error_rate_anomalies = over_logs(traffic.error_rate_anomalies)
+response_size_histogram = over_logs(traffic.response_size_histogram)
+response_size_percentiles = over_logs(stats.response_size_percentiles)
+client_activity = over_logs(clients.client_activity)
+top_client_addresses = over_logs(clients.top_client_addresses)
+distinct_clients_per_day = over_logs(clients.distinct_clients_per_day)
+new_vs_returning_clients = over_logs(clients.new_vs_returning_clients)
+subnet_traffic = over_logs(clients.subnet_traffic)
+dominant_clients_per_day = over_logs(clients.dominant_clients_per_day)
+invalid_address_report = over_logs(clients.invalid_address_report)
+dedupe_logs = over_logs(dedupe.dedupe_logs)
+duplicate_row_report = over_logs(dedupe.duplicate_row_report)
+preview_rows = over_logs(dedupe.preview_rows)
+null_field_report = over_logs(quality.null_field_report)
+width_violations = over_logs(quality.width_violations)
+params_consistency_check = over_logs(quality.params_consistency_check)
+client_sessions = over_logs(sessions.client_sessions)
+session_daily_summary = over_logs(sessions.session_daily_summary)
+path_transitions = over_logs(sessions.path_transitions)
+bounce_paths = over_logs(sessions.bounce_paths)
+path_rank = over_logs(lambda logs: graph.path_rank(sessions.path_transitions(logs)))
+param_key_stats = over_logs(reports.param_key_stats)
+approx_distinct_clients_per_day = over_logs(approx.approx_distinct_clients_per_day)
+approx_size_quantiles = over_logs(approx.approx_size_quantiles)
+approx_heavy_urls = over_logs(approx.approx_heavy_urls)
+approx_param_value_cardinality = over_logs(approx.approx_param_value_cardinality)
+client_behavior_clusters = over_logs(models.client_behavior_clusters)
+traffic_forecast = over_logs(models.traffic_forecast)
+path_error_rates = over_logs(traffic.path_error_rates)
+hourly_status_class_bytes = over_logs(traffic.hourly_status_class_bytes)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,14 +33,14 @@ def committed_files(journal: DataFrame) -> DataFrame:
 
 
 def new_runs(journal: DataFrame, files: DataFrame) -> DataFrame:
-    """One new run id per file, numbered after the journal's largest id."""
+    """One new run id per file, all above the journal's largest id.
+
+    Ids depend on how the files are dealt to tasks and may leave gaps, so
+    write the result before using it twice.
+    """
     last = journal.agg(F.coalesce(F.max("run_id"), F.lit(0)).alias("_last"))
-    w = Window.orderBy("source_file")
-    # The file list is one row per raw file (hosts times days), so the
-    # global numbering window is small.
-    return files.crossJoin(F.broadcast(last)).select(
-        (F.col("_last") + F.row_number().over(w)).cast("bigint").alias("run_id"), "source_file"
-    )
+    numbered = files.select("source_file", F.monotonically_increasing_id().alias("_n"))
+    return numbered.crossJoin(F.broadcast(last)).select((F.col("_last") + 1 + F.col("_n")).alias("run_id"), "source_file")
 
 
 def append_events(runs: DataFrame, event: str, path: str, detail: str | None = None) -> None:
