@@ -85,3 +85,40 @@ def test_a_batch_that_only_started_appends_what_is_missing(spark, tmp_path):
     for _ in range(2):  # the second time the batch is complete
         _store_sink(paths)(rows, 7)
         assert sorted(r["URL"] for r in read_store(spark, paths.store).collect()) == ["/a", "/b"]
+
+
+def test_windows_and_alerts_are_emitted_once_when_final(spark, tmp_path):
+    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    landing, folder, alerts = tmp_path / "landing", str(tmp_path / "windows"), str(tmp_path / "alerts")
+    landing.mkdir()
+    busy = lambda windows: counts.failing(windows, min_requests=2, min_rate=0.5)
+
+    def deliver(name, rows):
+        write_arrival(str(landing), name, [line(ts, url).replace(" 200 ", f" {status} ") for ts, url, status in rows], 1_000)
+        counts.start_windows(spark, str(landing), folder, 5).awaitTermination()
+        counts.start_windows(spark, str(landing), alerts, 5, busy).awaitTermination()
+        return (
+            sorted((r.window_start.strftime("%d %H:%M"), r.requests) for r in counts.emitted(spark, folder).collect()),
+            [r.window_start.strftime("%d %H:%M") for r in counts.emitted(spark, alerts).collect()],
+        )
+
+    assert deliver("1.txt", [("02/Mar/2024:12:01:00", "/a", 500), ("02/Mar/2024:12:06:00", "/a", 200)]) == ([], [])
+    # The window of 12:00 gets one more row and is final after this delivery; that of 12:05 is not.
+    assert deliver("2.txt", [("02/Mar/2024:12:04:59", "/b", 404), ("03/Mar/2024:12:09:59", "/a", 200)]) == ([("02 12:00", 2)], ["02 12:00"])
+    first = [("02 12:00", 2), ("02 12:05", 1)]
+    assert deliver("3.txt", [("02/Mar/2024:12:04:00", "/late", 500), ("04/Mar/2024:12:00:00", "/a", 200)]) == (first, ["02 12:00"])
+    assert spark.read.parquet(f"{folder}/results").count() == 2
+    every = counts.emitted_and_open(spark, folder, 5)
+    assert sorted(r.requests for r in every.collect()) == [1, 1, 1, 2]
+    # A batch that is run again emits nothing more.
+    counts._emit(every, f"{folder}/results", 2)
+    assert spark.read.parquet(f"{folder}/results").count() == 2
+
+
+def test_ranking_follows_every_delivery(spark, tmp_path):
+    landing, folder = tmp_path / "landing", str(tmp_path / "ranking")
+    landing.mkdir()
+    for name, urls, best in (("1.txt", "aab", [("/a", 2)]), ("2.txt", "bbb", [("/b", 4)])):
+        write_arrival(str(landing), name, [line("02/Mar/2024:12:00:00", f"/{u}") for u in urls], 1_000)
+        counts.start_top_urls(spark, str(landing), folder, 1).awaitTermination()
+        assert [tuple(r) for r in counts.latest_ranking(spark, folder).collect()] == best
