@@ -1,7 +1,8 @@
 """Connected components of a graph given as edges, by alternating large-star and small-star steps.
 
-Every step is a grouped minimum and a join, so a node with very many edges is
-spread over tasks, and the number of edges never grows.
+Every step is a grouped minimum and a join, and the number of edges never grows.
+The edges of one node meet in one join partition, which adaptive execution
+splits when it is large.
 """
 
 from __future__ import annotations
