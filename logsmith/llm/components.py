@@ -14,17 +14,14 @@ from logsmith.llm.tables import keep
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """``node, root`` for every node of ``edges`` (``a, b``): the root is the smallest node that it reaches."""
+    """``node, root`` for every node of ``edges`` (``a, b``) that isn't the smallest it reaches: the root is that smallest node."""
     pairs = edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
     pairs = keep(pairs, "edges")
-    seen = None
-    while (state := _digest(pairs)) != seen:
-        seen = state
+    while not _settled(pairs):
         # Large star: larger neighbours hang on the smallest neighbour.
         both = pairs.union(pairs.select("root", "node"))
         least = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("low"))
         large = both.join(least, "node").where("root > node").select(F.col("root").alias("node"), F.col("low").alias("root"))
-        large = large.where("node <> root").distinct()
         # Small star: smaller neighbours and the node itself hang on the smallest neighbour.
         low = large.groupBy("node").agg(F.min("root").alias("low"))
         small = large.join(low, "node").where("root <> low").select(F.col("root").alias("node"), F.col("low").alias("root"))
@@ -32,6 +29,8 @@ def components(edges: DataFrame) -> DataFrame:
     return pairs
 
 
-def _digest(pairs: DataFrame) -> tuple:
-    """Equal for equal sets of rows."""
-    return tuple(pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "root")), F.sum(F.shiftright(F.xxhash64("root", "node"), 20))).first())
+def _settled(pairs: DataFrame) -> bool:
+    """Whether every node hangs on one root, and no root on another."""
+    ends = pairs.select("node", F.lit(1).alias("up"), F.lit(0).alias("down")).union(pairs.select("root", F.lit(0), F.lit(1)))
+    most = ends.groupBy("node").agg((F.sum("up") + F.max("down")).alias("places")).agg(F.max("places")).first()[0]
+    return most is None or most < 2
