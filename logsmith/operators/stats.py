@@ -1,16 +1,17 @@
 """Exact response-size percentiles.
 
 Sizes are integers that repeat a lot, so the job first counts each distinct
-size per day (a mergeable aggregate that absorbs hot values), then runs a
-cumulative count over that histogram.  The window sorts one day's distinct
-sizes, not its rows.
+size per day, a mergeable aggregate that absorbs hot values.  These counts are
+summed into buckets whose number doesn't grow with the data.  Running sums over
+the buckets name the ones that hold the wanted ranks, and only their sizes are
+sorted.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsmith.functions.time import utc_date
@@ -18,6 +19,14 @@ from logsmith.operators.reports import UTC_DAY_SQL
 
 # Exact decimal fractions, so that ceil(p * n) has no floating-point error.
 PERCENTILES = {"p50": Decimal("0.50"), "p95": Decimal("0.95"), "p99": Decimal("0.99")}
+#: Sizes with the same number of binary digits and the same leading ones share a bucket.
+LEADING_DIGITS = 12
+
+
+def _bucket(size: Column) -> Column:
+    """The smallest size of the bucket."""
+    rest = F.greatest(F.length(F.bin(size)) - LEADING_DIGITS, F.lit(0))
+    return F.call_function("shiftleft", F.call_function("shiftright", size, rest), rest)
 
 
 def nearest_rank_percentiles(
@@ -32,21 +41,24 @@ def nearest_rank_percentiles(
     hist = sized.groupBy(group_expr.alias(group), F.col("ResponseSize").alias("size")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    w = Window.partitionBy(group).orderBy("size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy(group)
-    cum = hist.select(
-        group,
-        "size",
-        F.sum("n").over(w).alias("cum"),
-        (F.sum("n").over(w) - F.col("n")).alias("below"),
-        F.sum("n").over(total).alias("sized_requests"),
-    )
-    picks = []
-    for name, p in percentiles.items():
-        rank = F.ceil(F.lit(p) * F.col("sized_requests"))
-        hit = (F.col("below") < rank) & (F.col("cum") >= rank)
-        picks.append(F.max(F.when(hit, F.col("size"))).cast("bigint").alias(name))
-    return cum.groupBy(group).agg(F.max("sized_requests").cast("bigint").alias("sized_requests"), *picks)
+    hist = hist.withColumn("bucket", _bucket(F.col("size")))
+    upto = F.sum("n").over(Window.partitionBy(group).orderBy("bucket"))
+    total = F.sum("n").over(Window.partitionBy(group))
+    buckets = hist.groupBy(group, "bucket").agg(F.sum("n").alias("n"))
+    buckets = buckets.select(group, "bucket", "n", (upto - F.col("n")).alias("below"), total.alias("sized_requests"))
+    ranks = [
+        F.struct(F.lit(name).alias("name"), (F.ceil(F.lit(p) * F.col("sized_requests")) - F.col("below")).alias("rank"))
+        for name, p in percentiles.items()
+    ]
+    wanted = buckets.select(group, "bucket", "n", "sized_requests", F.inline(F.array(*ranks))).where("rank between 1 and n")
+
+    h, w = hist.alias("h"), wanted.alias("w")
+    same = F.col(f"h.{group}").eqNullSafe(F.col(f"w.{group}")) & (F.col("h.bucket") == F.col("w.bucket"))
+    within = h.join(w, same).select(f"h.{group}", "size", "h.n", "name", "rank", "sized_requests")
+    reached = F.sum("n").over(Window.partitionBy(group, "name").orderBy("size"))
+    found = within.withColumn("reached", reached).where("reached >= rank and reached - n < rank")
+    picks = [F.max(F.when(F.col("name") == name, F.col("size"))).cast("bigint").alias(name) for name in percentiles]
+    return found.groupBy(group).agg(F.max("sized_requests").cast("bigint").alias("sized_requests"), *picks)
 
 
 def response_size_percentiles(logs: DataFrame) -> DataFrame:
