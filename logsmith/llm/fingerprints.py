@@ -157,18 +157,20 @@ def compare_with_edit_and_next(docs: DataFrame) -> DataFrame:
     edited_print, near_edited, near_next``.  Null texts count as empty.
     Repeated rows are one document in the order and give repeated results.
     """
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce("text", F.lit("")).alias("text")).dropDuplicates(["doc_id", "text_hash"])
-    t, order = texts.alias("t"), next_documents(docs).alias("o")
-    sizes = docs.groupBy("doc_id", F.xxhash64("text").alias("text_hash")).agg(F.max(F.floor(F.coalesce(F.length("text"), F.lit(0)) / 4)).alias("quarter")).alias("q")
-    same = lambda a, b: F.col(f"{a}.doc_id").eqNullSafe(F.col(f"{b}.doc_id")) & (F.col(f"{a}.text_hash") == F.col(f"{b}.text_hash"))
-    order = order.join(sizes, same("o", "q")).select("o.*", "quarter").alias("o")
-    after = order.join(t, F.col("next_id").eqNullSafe(F.col("t.doc_id")) & (F.col("next_hash") == F.col("t.text_hash"))).select(
-        "o.doc_id", "o.text_hash", "copies", "quarter", F.left("t.text", F.col("quarter").cast("int")).alias("start"), paragraphs(F.col("t.text")).alias("next_digests")
-    ).alias("a")
-    pairs = t.join(after, same("t", "a"))
+    # One key for both joins and the removal of repeats, so that whole texts are shuffled once; nulls in a struct are equal.
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    texts = docs.select(key.alias("key"), F.coalesce("text", F.lit("")).alias("text")).groupBy("key").agg(F.first("text").alias("text"))
+    sizes = docs.groupBy(key.alias("key")).agg(F.max(F.floor(F.coalesce(F.length("text"), F.lit(0)) / 4)).alias("quarter"))
+    # A hash is never null; saying so gives all keys one type, which spares another shuffle.
+    as_key = lambda doc_id, text_hash: F.struct(F.col(doc_id).alias("doc_id"), F.coalesce(text_hash, F.lit(0)).alias("text_hash"))
+    order = next_documents(docs).select(as_key("doc_id", "text_hash").alias("key"), "copies", as_key("next_id", "next_hash").alias("next")).join(sizes, "key")
+    after = order.join(texts.withColumnRenamed("key", "next"), "next").select(
+        "key", "copies", "quarter", F.left("text", F.col("quarter").cast("int")).alias("start"), paragraphs(F.col("text")).alias("next_digests")
+    )
+    pairs = texts.join(after, "key")
     size = F.length("text")
     edited = F.concat(F.left("text", (size - F.col("quarter")).cast("int")), "start")
-    pairs = pairs.select("t.doc_id", "copies", size.cast("long").alias("n_chars"), edited.alias("edited"), paragraphs(F.col("text")).alias("digests"), "next_digests")
+    pairs = pairs.select("key.doc_id", "copies", size.cast("long").alias("n_chars"), edited.alias("edited"), paragraphs(F.col("text")).alias("digests"), "next_digests")
     pairs = pairs.withColumn("edited_digests", paragraphs(F.col("edited")))
     prints = {name: fingerprint(F.col(f"{kind}digests")) for name, kind in (("print", ""), ("edited_print", "edited_"), ("next_print", "next_"))}
     pairs = pairs.select("copies", "doc_id", "n_chars", "edited", *[p.alias(name) for name, p in prints.items()])
