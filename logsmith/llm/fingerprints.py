@@ -1,14 +1,13 @@
 """Document fingerprints as invertible Bloom lookup tables of paragraph digests.
 
-A text is cut at sentence and line ends into paragraphs.  Each paragraph's
+A text is cut at sentence and line ends into paragraphs, and where none come
+for long, at places that the characters themselves choose.  So an edit changes
+only the paragraphs it touches, however long the text is.  Each paragraph's
 digest is added to three cells of a small table.  Subtracting the tables of
 two texts leaves only the paragraphs that differ, and these are peeled off:
 a cell with one digest names it, and taking it out of its other cells frees
-more.  If cells stay mixed up, larger tables are tried.
-
-The length of a paragraph follows that of the text, so the table's size does
-not.  A fingerprint holds two tables, for paragraphs of one length and of twice
-that length; two texts are compared in a table that both have.
+more.  If cells stay mixed up, too many paragraphs differ for the table, and
+the digests themselves are compared.
 """
 
 from __future__ import annotations
@@ -18,10 +17,13 @@ from pyspark.sql import functions as F
 
 from logsmith.llm.tables import keep
 
-#: Cells a third of the table, for the fingerprint and for each further try.
-SIZES = (12, 32, 96, 384)
+#: Cells a third of the table.
+SIZE = 12
 PEEL_ROUNDS = 16
-SHORTEST = 3  # as a power of two, in characters
+SENTENCE_END = r"(?<=[.!?]\s)|(?<=[\n。！？])"
+#: Characters from which a sentence is cut further, on average every ``CUT_EVERY`` characters.
+LONG_SENTENCE = 400
+CUT_EVERY = 64
 
 
 def _let(value: Column, use) -> Column:
@@ -29,44 +31,49 @@ def _let(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _level(text: Column) -> Column:
-    return F.greatest(F.lit(SHORTEST), F.length(F.bin(F.length(text))) - 5)
+def _cut(sentence: Column) -> Column:
+    """Parts of a long sentence, which end where the hash of the last three characters says so."""
+
+    def parts(letters: Column) -> Column:
+        ends = lambda i: F.pmod(F.xxhash64(F.get(letters, i - 2), F.get(letters, i - 1), F.get(letters, i)), F.lit(CUT_EVERY)) == 0
+        return F.split(F.array_join(F.transform(letters, lambda c, i: F.when(ends(i), F.concat(c, F.lit("\n"))).otherwise(c)), ""), "\n")
 
+    return _let(F.split(sentence, ""), parts)
 
-def _digests(text: Column, level: Column) -> Column:
-    """Distinct digests of the text's paragraphs, each of 2 ** level characters up to the next sentence or line end."""
-    shortest = F.pow(F.lit(2), level).cast("int").cast("string")
-    cut = F.concat(F.lit("(?s).{"), shortest, F.lit("}[^.\n]{0,"), shortest, F.lit("}+[.\n]?|.+$"))
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, cut, F.lit(0)), lambda p: F.xxhash64(p)))
 
+def paragraphs(text: Column) -> Column:
+    """Distinct digests of the text's paragraphs."""
+    parts = F.transform(F.split(text, SENTENCE_END), lambda s: F.when(F.length(s) >= LONG_SENTENCE, _cut(s)).otherwise(F.array(s)))
+    return F.array_distinct(F.transform(F.filter(F.flatten(parts), lambda p: p != ""), lambda p: F.xxhash64(p)))
 
-def _spot(digest: Column, third: Column, size: int) -> Column:
-    return third * size + F.pmod(F.xxhash64(digest, third), F.lit(size))
+
+def _spot(digest: Column, third: Column) -> Column:
+    return third * SIZE + F.pmod(F.xxhash64(digest, third), F.lit(SIZE))
 
 
 def _xor(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
 
 
-def _table(digests: Column, size: int) -> Column:
+def _table(digests: Column) -> Column:
     """Cells of ``n`` digests, their exclusive or ``key``, and that of their hashes ``check``."""
-    spots = F.transform(digests, lambda d: F.struct(d.alias("d"), F.array(*[_spot(d, F.lit(k).cast("long"), size) for k in range(3)]).alias("at")))
 
-    def cells(spots: Column) -> Column:
-        def cell(i: Column) -> Column:
-            own = F.transform(F.filter(spots, lambda s: F.get(s["at"], F.floor(i / size).cast("int")) == i), lambda s: s["d"])
+    def third(k: int) -> Column:
+        def cell(spots: Column, i: Column) -> Column:
+            own = F.transform(F.filter(spots, lambda s: s["at"] == i), lambda s: s["d"])
             return _let(own, lambda o: F.struct(F.size(o).alias("n"), _xor(o).alias("key"), _xor(F.transform(o, lambda d: F.xxhash64(d))).alias("check")))
 
-        return F.transform(F.sequence(F.lit(0).cast("long"), F.lit(3 * size - 1).cast("long")), cell)
+        at = F.transform(digests, lambda d: F.struct(d.alias("d"), _spot(d, F.lit(k).cast("long")).alias("at")))
+        return _let(at, lambda spots: F.transform(F.sequence(F.lit(k * SIZE).cast("long"), F.lit((k + 1) * SIZE - 1).cast("long")), lambda i: cell(spots, i)))
 
-    return _let(spots, cells)
+    return F.concat(*map(third, range(3)))
 
 
 def _subtract(a: Column, b: Column) -> Column:
     return F.zip_with(a, b, lambda x, y: F.struct((x["n"] - y["n"]).alias("n"), x["key"].bitwiseXOR(y["key"]).alias("key"), x["check"].bitwiseXOR(y["check"]).alias("check")))
 
 
-def _only_in_each(cells: Column, size: int) -> Column:
+def _only_in_each(cells: Column) -> Column:
     """``first`` and ``second``: how many digests only one of the two texts has.  Null if cells stay mixed up."""
 
     def peel(state: Column, _: Column) -> Column:
@@ -74,8 +81,8 @@ def _only_in_each(cells: Column, size: int) -> Column:
 
         def remove(found: Column) -> Column:
             def clean(c: Column, i: Column) -> Column:
-                third = F.floor(i / size)
-                own = F.filter(found, lambda s: _spot(s["key"], third, size) == i)
+                third = F.floor(i / SIZE)
+                own = F.filter(found, lambda s: _spot(s["key"], third) == i)
                 return _let(own, lambda o: F.when(F.size(o) == 0, c).otherwise(F.struct(
                     (c["n"] - F.aggregate(o, F.lit(0), lambda t, s: t + s["n"])).alias("n"),
                     c["key"].bitwiseXOR(_xor(F.transform(o, lambda s: s["key"]))).alias("key"),
@@ -94,43 +101,27 @@ def _only_in_each(cells: Column, size: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(PEEL_ROUNDS)), start, peel, done)
 
 
-def paragraphs(text: Column) -> Column:
-    """``level``, and the paragraph digests of the text for it and the next level."""
-    return _let(_level(text), lambda level: F.struct(level.alias("level"), F.transform(F.array(level, level + 1), lambda at: _digests(text, at)).alias("digests")))
-
-
 def fingerprint(digests: Column) -> Column:
-    """From ``paragraphs(text)``: ``level``, and ``tables`` with the ``digests`` and ``cells`` of each level."""
-    table = lambda d: F.struct(d.alias("digests"), _table(d, SIZES[0]).alias("cells"))
-    return _let(digests, lambda d: F.struct(d["level"].alias("level"), F.transform(d["digests"], table).alias("tables")))
+    """From ``paragraphs(text)``: the ``digests`` and the ``cells`` of their table."""
+    return _let(digests, lambda d: F.struct(d.alias("digests"), _table(d).alias("cells")))
 
 
 def as_string(print_: Column) -> Column:
-    """The fingerprint's cells as text: the level, then ``n:key:check`` of each cell in use."""
-    cell = lambda c, i: F.when(c["n"] == 0, F.lit("")).otherwise(F.concat_ws(":", c["n"], F.hex(c["key"]), F.hex(c["check"])))
-    tables = F.transform(print_["tables"], lambda t: F.array_join(F.transform(t["cells"], cell), ","))
-    return F.concat(print_["level"].cast("string"), F.lit("|"), F.array_join(tables, "|"))
+    """The fingerprint's cells as text: ``n:key:check`` of each cell in use."""
+    cell = lambda c: F.when(c["n"] == 0, F.lit("")).otherwise(F.concat_ws(":", c["n"], F.hex(c["key"]), F.hex(c["check"])))
+    return F.array_join(F.transform(print_["cells"], cell), ",")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of paragraphs that two fingerprints have in common, 0 to 1.
+    """Share of paragraphs that two fingerprints have in common, 0 to 1.  Two empty texts are alike."""
+    only = lambda x, y: F.size(F.array_except(x["digests"], y["digests"]))
+    differing = F.coalesce(_only_in_each(_subtract(a["cells"], b["cells"])), F.struct(only(a, b).alias("first"), only(b, a).alias("second")))
 
-    Texts of which one is more than twice to four times as long as the other
-    have no table in common and count as unlike.  Two empty texts are alike.
-    """
-    level = F.greatest(a["level"], b["level"])
-    pick = lambda p: F.get(p["tables"], (level - p["level"]).cast("int"))
-
-    def compare(pair: Column) -> Column:
-        x, y = pair["x"], pair["y"]
-        tries = [_only_in_each(_subtract(x["cells"], y["cells"]), SIZES[0])]
-        tries += [_only_in_each(_subtract(_table(x["digests"], size), _table(y["digests"], size)), size) for size in SIZES[1:]]
-        both = lambda only: F.size(x["digests"]) - only["first"]
-        share = lambda only: F.when(F.size(x["digests"]) + only["second"] == 0, F.lit(1.0)).otherwise(both(only) / (F.size(x["digests"]) + only["second"]))
-        return _let(F.coalesce(*tries), share)
-
-    near = F.abs(a["level"] - b["level"]) <= 1
-    return F.when(near, _let(F.struct(pick(a).alias("x"), pick(b).alias("y")), compare)).otherwise(F.lit(0.0))
+    def share(differ: Column) -> Column:
+        either = F.size(a["digests"]) + differ["second"]
+        return F.when(either == 0, F.lit(1.0)).otherwise((F.size(a["digests"]) - differ["first"]) / either)
+
+    return _let(differing, share)
 
 
 def next_documents(docs: DataFrame) -> DataFrame:

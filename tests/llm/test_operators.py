@@ -120,6 +120,17 @@ def test_fingerprints(spark):
     assert same == empty == 1.0 and other < 0.1 and tiny == 0.0 and 0.8 < edited < 1.0
 
 
+@pytest.mark.parametrize("end", [". ", " "])
+def test_fingerprints_of_long_texts_with_scattered_edits(spark, end):
+    rng = np.random.default_rng(1)
+    words = [f"{w:x}" + (end if i % 12 == 11 else " ") for i, w in enumerate(rng.integers(4096, 1 << 24, 20_000))]
+    edited = [w if i % 500 else "changed " for i, w in enumerate(words)]
+    texts = spark.createDataFrame([("".join(words), "".join(edited)), ("".join(words), "".join(words[:8_000]))], "a string, b string")
+    prints = texts.select(*[fingerprints.fingerprint(fingerprints.paragraphs(F.col(c))).alias(c) for c in "ab"])
+    scattered, part = [r[0] for r in prints.select(fingerprints.likeness(F.col("a"), F.col("b"))).collect()]
+    assert 0.9 < scattered < 1.0 and part == pytest.approx(0.4, abs=0.03)
+
+
 def test_next_documents(docs, no_docs, rows):
     order = {(r.doc_id, r.text_hash): (r.next_id, r.next_hash) for r in fingerprints.next_documents(docs).collect()}
     at = start = next(iter(order))
