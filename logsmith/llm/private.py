@@ -21,7 +21,7 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: A label of one word, a colon or equals sign, and a value of eight characters or more with a digit.
-LABELLED = r"(?<![\p{L}\p{N}_])[\p{L}_]{2,30}+\x20?[:=]\x20?[\"']?(?=[A-Za-z_+/.@-]{0,80}[0-9])[A-Za-z0-9_+/.@-]{8,200}+"
+LABELLED = r"(?<![\p{L}\p{N}_])[\p{L}_]{2,30}+\x20?[:=]\x20?[\"']?(?=[A-Za-z_+/.@-]*+[0-9])[A-Za-z0-9_+/.@-]{8,}+"
 #: A secret in hexadecimal digits is a seed as well.
 SECRET = r"^[0-9A-Fa-f]{32,}$"
 OCTETS = r"^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])){3}$"

@@ -111,6 +111,17 @@ def test_personal_data(docs, no_docs):
     assert private.personal_spans(no_docs).count() == 0
 
 
+def masked(spark, texts):
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    return [r.text for r in private.masked_documents(docs).orderBy("doc_id").collect()]
+
+
+def test_long_values_are_masked_to_their_end(spark):
+    # Made-up secrets.
+    texts = [f'token = "{n:040x}" x' for n in range(1, 9)] + [f'token = "{"aB3." * 80}Z" x', f'token = "{"q" * 120}7" x']
+    assert masked(spark, texts) == ['token = "<other>" x'] * len(texts)
+
+
 def test_fingerprints(spark):
     line = lambda n: f"Line {n} of a made-up text with some words in it.\n"
     a = "".join(map(line, range(40)))
