@@ -2,7 +2,7 @@
 
 E-mail and IP addresses, card and phone numbers are found by their form.
 Identifiers after a label ("ticket: ...", "token = ...") make a graph of labels
-and values.  Values of known form are the seeds; in turns, labels are scored by
+and values.  Those of known form are the seeds; in turns, labels are scored by
 the values they introduce and values by their labels.  Values of any form
 after a label that scores high are personal data too.
 """
@@ -20,8 +20,18 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-#: A label of one word, a colon or equals sign, and a value of eight characters or more with a digit.
-LABELLED = r"(?<![\p{L}\p{N}_])[\p{L}_]{2,30}+\x20?[:=]\x20?[\"']?(?=[A-Za-z_+/.@-]*+[0-9])[A-Za-z0-9_+/.@-]{8,}+"
+_INSIDE = r"A-Za-z0-9_+/.@-"
+#: Any value that may identify someone: of known form, a token of eight characters or more with a digit, or groups of digits.
+VALUE = "|".join((
+    EMAIL, IP, PHONE,
+    rf"(?<![{_INSIDE}])[0-9](?:[\x20-]?[0-9]){{15,18}}+(?![A-Za-z0-9_/@-])",
+    rf"(?<![{_INSIDE}])(?=[A-Za-z_+/.@-]*+[0-9])[{_INSIDE}]{{7,}}[A-Za-z0-9_+/-](?:={{1,2}}(?![={_INSIDE}]))?",
+    rf"(?<![{_INSIDE}])\(?[0-9](?:[).-]?\x20?[0-9])++(?![A-Za-z0-9_/@-])",
+))
+LEAST_LENGTH = 8
+#: A label of one word, and a colon or equals sign, at the end of what stands before a value.
+LABEL = r"(?<![\p{L}\p{N}_])([\p{L}_]{2,30})\x20?[:=]\x20?[\"']?$"
+BEFORE = 80  # characters that are read before a value
 #: A secret in hexadecimal digits is a seed as well.
 SECRET = r"^[0-9A-Fa-f]{32,}$"
 OCTETS = r"^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])){3}$"
@@ -30,6 +40,7 @@ OCTETS = r"^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.0*(?:[0-9]{1,2}|1
 TURNS = 3
 LEAST_SCORE = 0.6
 LEAST_VALUES = 3
+MATCHES = "array<struct<kind:string,start:bigint,end:bigint,value:string,before:string>>"
 
 
 def _digits(value: Column) -> Column:
@@ -44,14 +55,17 @@ def _is_phone(value: Column) -> Column:
     return F.length(_digits(value)).between(8, 15)
 
 
-def _matches(text: Column, pattern: str, kind: str) -> Column:
-    """All matches as ``kind, start, end, value``; positions count code points, the end is exclusive."""
-    none = F.expr("CAST(array() AS array<struct<kind:string,start:bigint,end:bigint,value:string>>)")
+def _matches(text: Column, pattern: str, kind: str, before: int = 0) -> Column:
+    """All matches as ``kind, start, end, value, before``; positions count code points, the end is exclusive.
+
+    ``before`` holds up to so many characters between the last match and this one.
+    """
+    none = F.expr(f"CAST(array() AS {MATCHES})")
 
     def add(state: Column, item: Column) -> Column:
         start = state["at"] + F.length(item["gap"])
         end = start + F.length(item["value"])
-        one = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), item["value"].alias("value"))
+        one = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), item["value"].alias("value"), F.right(item["gap"], F.lit(before)).alias("before"))
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(one)).alias("found"))
 
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -63,7 +77,7 @@ def _matches(text: Column, pattern: str, kind: str) -> Column:
 
 def _known(text: Column) -> Column:
     """Identifiers of known form, by kind and start."""
-    none = F.expr("CAST(array() AS array<struct<kind:string,start:bigint,end:bigint,value:string>>)")
+    none = F.expr(f"CAST(array() AS {MATCHES})")
     kinds: list[tuple[str, str, str | None, Callable[[Column], Column] | None]] = [
         ("email", EMAIL, "@", None), ("ip", IP, None, lambda v: v.rlike(OCTETS)), ("card", CARD, None, _is_card), ("phone", PHONE, "+", _is_phone),
     ]
@@ -76,17 +90,24 @@ def _known(text: Column) -> Column:
     return F.concat(*parts)
 
 
+def _is_known(value: Column) -> Column:
+    return value.rlike(f"^(?:{EMAIL})$") | value.rlike(OCTETS) | _is_card(value) & value.rlike(f"^(?:{CARD})$") | _is_phone(value) & value.rlike(f"^(?:{PHONE})$")
+
+
+def _values(docs: DataFrame) -> DataFrame:
+    """Every value with what introduces it: ``doc_id, text_hash, start, end, value, known, label``."""
+    found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(_matches(F.coalesce("text", F.lit("")), VALUE, "other", BEFORE)).alias("m"))
+    found = found.select("doc_id", "text_hash", "m.*").withColumn("known", _is_known(F.col("value"))).where(F.col("known") | (F.length("value") >= LEAST_LENGTH))
+    label = F.lower(F.regexp_extract("before", LABEL, 1))
+    return found.withColumn("label", label).where("label != ''").select("doc_id", "text_hash", "start", "end", "value", "known", "label")
+
+
 def _discovered(docs: DataFrame) -> DataFrame:
     """Values after labels that mostly introduce personal data: ``doc_id, text_hash, others``."""
-    text = F.coalesce("text", F.lit(""))
-    labelled = docs.where(F.contains("text", F.lit("=")) | F.contains("text", F.lit(":")))
-    labelled = labelled.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(_matches(text, LABELLED, "other")).alias("m"))
-    value = F.regexp_extract("m.value", r"[:=]\x20?[\"']?(.*)$", 1)
-    labelled = labelled.select("doc_id", "text_hash", F.lower(F.regexp_extract("m.value", r"^[\p{L}_]+", 0)).alias("label"), value.alias("value"), F.col("m.end").alias("end"))
-    labelled = keep(labelled, "labelled-values")
-    seed = F.col("value").rlike(f"^{EMAIL}$") | F.col("value").rlike(OCTETS) | _is_card(F.col("value")) | F.col("value").rlike(SECRET)
-    edges = keep(labelled.groupBy("label", "value").agg(F.first(seed).cast("double").alias("seed")), "label-graph")
-    scores = edges.select("value", F.col("seed").alias("score")).distinct()
+    labelled = keep(_values(docs), "labelled-values")
+    seed = F.col("known") | F.col("value").rlike(SECRET)
+    edges = keep(labelled.groupBy("label", "value").agg(F.max(seed.cast("double")).alias("seed")), "label-graph")
+    scores = edges.groupBy("value").agg(F.max("seed").alias("score"))
     for turn in range(TURNS):
         labels = edges.join(scores, "value").groupBy("label").agg(F.avg("score").alias("label_score"), F.count(F.lit(1)).alias("values"))
         labels = labels.where(F.col("values") >= LEAST_VALUES)
@@ -95,8 +116,8 @@ def _discovered(docs: DataFrame) -> DataFrame:
         # A value is as sure as its surest label, and a seed stays one.
         scores = keep(edges.join(labels, "label", "left").groupBy("value").agg(F.greatest(F.max("seed"), F.coalesce(F.max("label_score"), F.lit(0.0))).alias("score")), "value-scores")
     sure = labels.where(F.col("label_score") >= LEAST_SCORE).select("label")
-    span = F.struct(F.lit("other").alias("kind"), (F.col("end") - F.length("value")).alias("start"), "end")
-    return labelled.join(sure, "label").groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set(span)).alias("others"))
+    span = F.struct(F.lit("other").alias("kind"), "start", "end")
+    return labelled.where(~F.col("known")).join(sure, "label").groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set(span)).alias("others"))
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:

@@ -122,6 +122,13 @@ def test_long_values_are_masked_to_their_end(spark):
     assert masked(spark, texts) == ['token = "<other>" x'] * len(texts)
 
 
+def test_phones_and_spaced_cards_make_their_labels_known(spark):
+    # Made-up phone and card numbers.
+    texts = [f"tel: +1 (743) 555-38{n} x" for n in range(20, 24)] + [f"pay: {card} x" for card in ("4111 1111 1111 1111", "5500 0000 0000 0004", "6011 0000 0000 0004")]
+    texts += ["tel: 743-555-3824 x", "tel: (743) 555 3825 x", "pay: 4111-2222-3333 x", "room: 743-555-3824 x"]
+    assert masked(spark, texts) == ["tel: <phone> x"] * 4 + ["pay: <card> x"] * 3 + ["tel: <other> x"] * 2 + ["pay: <other> x", "room: 743-555-3824 x"]
+
+
 def test_fingerprints(spark):
     line = lambda n: f"Line {n} of a made-up text with some words in it.\n"
     a = "".join(map(line, range(40)))
