@@ -1,10 +1,13 @@
 """Personal data: identifiers of known form, and others that stand where known ones do.
 
 E-mail and IP addresses, card and phone numbers are found by their form.
-Identifiers after a label ("ticket: ...", "token = ...") make a graph of labels
-and values.  Those of known form are the seeds; in turns, labels are scored by
-the values they introduce and values by their labels.  Values of any form
-after a label that scores high are personal data too.
+What stands before a value introduces it: a label ("ticket: ...", "token = ..."),
+or the last one, two or three words ("my passport number is ...").  These
+patterns and the values make a graph.  Values of known form are the seeds; in
+turns, patterns are scored by the values they introduce and values by their
+patterns.  Words count only as far as values follow them, so that a common word
+before a few identifiers says little.  Values of any form after a pattern that
+scores high are personal data too.
 """
 
 from __future__ import annotations
@@ -30,13 +33,16 @@ VALUE = "|".join((
 ))
 LEAST_LENGTH = 8
 #: A label of one word, and a colon or equals sign, at the end of what stands before a value.
-LABEL = r"(?<![\p{L}\p{N}_])([\p{L}_]{2,30})\x20?[:=]\x20?[\"']?$"
+LABEL = r"(?<![\p{L}\p{N}_])([\p{L}_]{2,30})[\"']?\x20?[:=]\x20?[\"']?$"
+#: The space between words and a value, with an opening mark.
+GAP = r"\s+[\"'(]?$"
+MOST_WORDS = 3
 BEFORE = 80  # characters that are read before a value
 #: A secret in hexadecimal digits is a seed as well.
 SECRET = r"^[0-9A-Fa-f]{32,}$"
 OCTETS = r"^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])){3}$"
 
-#: Turns of scoring, the least score of a label, and the least number of different values it introduces.
+#: Turns of scoring, the least score of a pattern, and the least number of different values it introduces.
 TURNS = 3
 LEAST_SCORE = 0.6
 LEAST_VALUES = 3
@@ -94,30 +100,61 @@ def _is_known(value: Column) -> Column:
     return value.rlike(f"^(?:{EMAIL})$") | value.rlike(OCTETS) | _is_card(value) & value.rlike(f"^(?:{CARD})$") | _is_phone(value) & value.rlike(f"^(?:{PHONE})$")
 
 
+def _phrase(words: Column, last: Column, size: int) -> Column:
+    """Hash of the ``size`` words up to the one at ``last``."""
+    return F.xxhash64(F.lit(size), *[F.get(words, last - k) for k in range(size)])
+
+
+def _patterns(before: Column) -> Column:
+    """Hashes of the label at the end of ``before``, or else of its last words: ``pattern, labels`` (1 for a label)."""
+    label = F.regexp_extract(before, LABEL, 1)
+    words = F.split(F.regexp_replace(before, GAP, ""), r"\s+")
+    pattern = lambda hash_, labels: F.struct(hash_.alias("pattern"), F.lit(labels).alias("labels"))
+    phrases = F.array(*[pattern(_phrase(words, F.size(words) - 1, n), 0) for n in range(1, MOST_WORDS + 1)])
+    return F.when(label != "", F.array(pattern(F.xxhash64(F.lit(0), label), 1))).when(before.rlike(GAP), phrases)
+
+
 def _values(docs: DataFrame) -> DataFrame:
-    """Every value with what introduces it: ``doc_id, text_hash, start, end, value, known, label``."""
-    found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(_matches(F.coalesce("text", F.lit("")), VALUE, "other", BEFORE)).alias("m"))
+    """Every value with what introduces it: ``doc_id, text_hash, start, end, value, known, patterns``."""
+    # Every value has a digit or an @, and looking for these first is cheap.
+    found = docs.where(F.col("text").rlike("[0-9@]"))
+    found = found.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(_matches(F.coalesce("text", F.lit("")), VALUE, "other", BEFORE)).alias("m"))
     found = found.select("doc_id", "text_hash", "m.*").withColumn("known", _is_known(F.col("value"))).where(F.col("known") | (F.length("value") >= LEAST_LENGTH))
-    label = F.lower(F.regexp_extract("before", LABEL, 1))
-    return found.withColumn("label", label).where("label != ''").select("doc_id", "text_hash", "start", "end", "value", "known", "label")
+    return found.select("doc_id", "text_hash", "start", "end", "value", "known", _patterns(F.lower("before")).alias("patterns"))
+
+
+def _shares(docs: DataFrame, uses: DataFrame) -> DataFrame:
+    """``pattern, share``: of the places where a pattern stands, the share that a value follows.  It is 1 for labels.
+
+    ``uses`` has a row for each value after a pattern.  Patterns with fewer than ``LEAST_VALUES`` values are left out.
+    """
+    followed = uses.groupBy("pattern").agg(F.count(F.lit(1)).alias("followed"), F.count_distinct("value").alias("values"), F.max("labels").alias("labels"))
+    followed = keep(followed.where(F.col("values") >= LEAST_VALUES), "value-patterns")
+    words = docs.select(F.split(F.lower("text"), r"\s+").alias("words"))
+    of_size = lambda n: F.transform("words", lambda _, i: _phrase(F.col("words"), i, n))
+    phrases = words.select(F.explode(F.concat(*map(of_size, range(1, MOST_WORDS + 1)))).alias("pattern"))
+    places = phrases.join(followed.where("labels = 0").select("pattern"), "pattern", "left_semi").groupBy("pattern").agg(F.count(F.lit(1)).alias("places"))
+    share = F.when(F.col("labels") == 1, 1.0).otherwise(F.least(F.lit(1.0), F.col("followed") / F.col("places")))
+    return followed.join(places, "pattern", "left").select("pattern", share.alias("share")).where(F.col("share") >= LEAST_SCORE)
 
 
 def _discovered(docs: DataFrame) -> DataFrame:
-    """Values after labels that mostly introduce personal data: ``doc_id, text_hash, others``."""
-    labelled = keep(_values(docs), "labelled-values")
+    """Values after patterns that mostly introduce personal data: ``doc_id, text_hash, others``."""
+    values = keep(_values(docs), "values")
+    uses = values.select("*", F.inline("patterns")).drop("patterns")
     seed = F.col("known") | F.col("value").rlike(SECRET)
-    edges = keep(labelled.groupBy("label", "value").agg(F.max(seed.cast("double")).alias("seed")), "label-graph")
+    edges = uses.groupBy("pattern", "value").agg(F.max(seed.cast("double")).alias("seed"))
+    edges = keep(edges.join(_shares(docs, uses), "pattern"), "pattern-graph")
     scores = edges.groupBy("value").agg(F.max("seed").alias("score"))
     for turn in range(TURNS):
-        labels = edges.join(scores, "value").groupBy("label").agg(F.avg("score").alias("label_score"), F.count(F.lit(1)).alias("values"))
-        labels = labels.where(F.col("values") >= LEAST_VALUES)
+        patterns = edges.join(scores, "value").groupBy("pattern").agg(F.avg(F.col("score") * F.col("share")).alias("pattern_score"))
         if turn == TURNS - 1:
             break
-        # A value is as sure as its surest label, and a seed stays one.
-        scores = keep(edges.join(labels, "label", "left").groupBy("value").agg(F.greatest(F.max("seed"), F.coalesce(F.max("label_score"), F.lit(0.0))).alias("score")), "value-scores")
-    sure = labels.where(F.col("label_score") >= LEAST_SCORE).select("label")
+        # A value is as sure as its surest pattern, and a seed stays one.
+        scores = keep(edges.join(patterns, "pattern").groupBy("value").agg(F.greatest(F.max("seed"), F.max("pattern_score")).alias("score")), "value-scores")
+    sure = patterns.where(F.col("pattern_score") >= LEAST_SCORE).select("pattern")
     span = F.struct(F.lit("other").alias("kind"), "start", "end")
-    return labelled.where(~F.col("known")).join(sure, "label").groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set(span)).alias("others"))
+    return uses.where(~F.col("known")).join(sure, "pattern").groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set(span)).alias("others"))
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:

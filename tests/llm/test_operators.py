@@ -129,6 +129,14 @@ def test_phones_and_spaced_cards_make_their_labels_known(spark):
     assert masked(spark, texts) == ["tel: <phone> x"] * 4 + ["pay: <card> x"] * 3 + ["tel: <other> x"] * 2 + ["pay: <other> x", "room: 743-555-3824 x"]
 
 
+def test_words_before_known_values_introduce_others(spark):
+    # Made-up identifiers.
+    texts = [f"my phone number is +1 (743) 555-38{n}." for n in range(20, 28)] + [f'{{"api_key": "{n:040x}"}}' for n in range(1, 5)]
+    texts += [f"we met at the user{n}@mail.example stand, at the gate, at the door and at the end" for n in range(4)]
+    texts += ["my passport number is X12345678.", '{"api_key": "9f8e7d6c5b4a"}', "seen at the B12345678 gate"]
+    assert masked(spark, texts)[-3:] == ["my passport number is <other>.", '{"api_key": "<other>"}', "seen at the B12345678 gate"]
+
+
 def test_fingerprints(spark):
     line = lambda n: f"Line {n} of a made-up text with some words in it.\n"
     a = "".join(map(line, range(40)))
