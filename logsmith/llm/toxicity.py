@@ -2,7 +2,7 @@
 
 Texts are folded first: upper case, look-alike letters of other alphabets and
 digits that stand for letters become plain letters, and marks become spaces.
-Entries are word beginnings.  A match inside an exception phrase ("trash can")
+Entries are word beginnings, or whole words if they end with a space.  A match inside an exception phrase ("trash can")
 doesn't count.  The weight found is set against the length of the text.
 """
 
@@ -21,14 +21,15 @@ from pyspark.sql import types as T
 
 from logsmith.llm.quality import sample_texts
 
-#: Labelled texts that training reads at most, and entries that it learns at most.
+#: Labelled texts that training reads at most, and toxic texts that a learned entry occurs in at least.
 SAMPLE_ROWS = 20_000
-LEARNED_ENTRIES = 2_000
+LEAST_TEXTS = 3
 #: Insults known beforehand, and phrases in which they are harmless.
 INSULTS = ("clown", "disgusting", "idiot", "imbecile", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 EXCEPTIONS = ("clown fish", "clownfish", "pathetic fallacy", "trash bag", "trash bin", "trash can", "trashcan")
 KNOWN_WEIGHT = 4.0
 STEM_LENGTHS = range(4, 10)
+SHORT_WORDS = (2, 3)  # lengths of words that are learned whole
 
 _FOLD = {code: " " for code in (*range(32), *range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127), 0xA0)}
 _FOLD |= str.maketrans("0134579@$", "oieastgas")
@@ -63,7 +64,7 @@ class Lexicon:
 
     def measure(self, machine: ahocorasick.Automaton, text: str) -> tuple[float, float]:
         """The weight found and the number of words.  Of the entries that begin one word the heaviest counts."""
-        folded = fold(text)
+        folded = fold(text) + " "
         found: dict[int, float] = {}
         harmless: list[tuple[int, int]] = []
         for end, (size, weight) in machine.iter(folded):
@@ -73,7 +74,7 @@ class Lexicon:
             else:
                 harmless.append((begin, end))
         total = sum(w for at, w in found.items() if not any(a <= at <= b for a, b in harmless))
-        return total, folded.count(" ")
+        return total, folded.count(" ") - 1
 
     def score(self, measured: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(_inputs(measured) @ [self.slope, self.length_slope, self.offset], -30, 30)))
@@ -88,7 +89,9 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: tuple[Counter, Counter] = (Counter(), Counter())
     for batch in batches:
         for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist(), strict=True):
-            counts[label].update({word[:n] for word in set(fold(text or "").split()) for n in STEM_LENGTHS if len(word) >= n})
+            found = set(fold(text or "").split())
+            counts[label].update({word[:n] for word in found for n in STEM_LENGTHS if len(word) >= n})
+            counts[label].update(f"{word} " for word in found if len(word) in SHORT_WORDS)
     stems = list(counts[0].keys() | counts[1].keys())
     yield pa.RecordBatch.from_arrays([pa.array(stems, pa.string()), *(pa.array([c[s] for s in stems], pa.int64()) for c in counts)], ["stem", "clean", "toxic"])
 
@@ -96,8 +99,9 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Lexicon:
     """Learns entries that mark toxic texts from ``labels`` (``doc_id, label``; 1 is toxic), beside the known ones.
 
-    An entry must begin words in 1.5 % of the toxic texts read, and be ten
-    times as common there as in the others.  Without toxic or without clean
+    An entry must occur in ``LEAST_TEXTS`` toxic texts, be ten times as common
+    there as in the others, and so often that chance would give less than one
+    such entry among all that were tried.  Without toxic or without clean
     texts the known lexicon and its default coefficients stay.
     """
     labels = labels.where("label in (0, 1)").select("doc_id", F.col("label").cast("int").alias("label"))
@@ -107,13 +111,19 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Lexico
     if len(size) < 2:
         return lexicon
     counts = sample.mapInArrow(_count_stems, "stem string, clean long, toxic long").groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    odds = F.log((F.col("toxic") + 0.5) / (F.col("clean") + 0.5) * F.lit(size[0] / size[1]))
-    marks = counts.where(F.col("toxic") >= max(3, 0.015 * size[1])).withColumn("weight", odds).where(F.col("weight") > float(np.log(10)))
-    learned = {r.stem: r for r in marks.orderBy(F.desc(F.col("weight") * F.col("toxic")), "stem").limit(LEARNED_ENTRIES).collect()}
-    for stem, r in learned.items():
-        # Of nested beginnings with the same texts only the longest tells something.
-        if not any(stem == other[: len(stem)] and len(other) > len(stem) and learned[other].toxic == r.toxic for other in learned):
-            lexicon.weights.setdefault(stem, float(min(r.weight, 8.0)))
+    tried = counts.where(F.col("toxic") >= LEAST_TEXTS).toArrow()
+    clean, toxic = (tried[c].to_numpy().astype(float) for c in ("clean", "toxic"))
+    odds = np.log((toxic + 0.5) / (clean + 0.5) * size[0] / size[1])
+    # The chance of so many toxic texts among those with the entry is at most exp(-surprise).
+    share = size[1] / (size[0] + size[1])
+    surprise = toxic * np.log(toxic / (clean + toxic) / share) + clean * np.log(np.maximum(clean, 1) / (clean + toxic) / (1 - share))
+    marks = (odds > np.log(10)) & (surprise > np.log(max(len(odds), 1)))
+    learned = {stem: (n, weight) for stem, n, weight in zip(tried["stem"].filter(pa.array(marks)).to_pylist(), toxic[marks], odds[marks], strict=True)}
+    # Of nested beginnings with the same texts only the longest tells something.
+    nested = {(stem[:k], n) for stem, (n, _) in learned.items() for k in range(1, len(stem))}
+    for stem, (n, weight) in sorted(learned.items()):
+        if (stem, n) not in nested:
+            lexicon.weights.setdefault(stem, float(min(weight, 8.0)))
     measured = sample.mapInArrow(_measuring(lexicon, "label"), "label int, weight double, words double").toArrow()
     x, y = np.column_stack([measured["weight"].to_numpy(), measured["words"].to_numpy()]), measured["label"].to_numpy()
     order = np.lexsort((x[:, 1], x[:, 0], y))

@@ -187,6 +187,15 @@ def test_toxicity_undoes_disguises():
     assert weight("the trash can is full") == weight("kidiot") == 0.0
 
 
+def test_toxicity_learns_rare_and_short_insults(spark):
+    # Made-up insults: one in 30 of 3,000 toxic texts, and one of three letters.
+    texts = [(i, f"word{'abcdefgh'[i % 8]} and more" + (" you zorgle" if i < 30 else " you vug" if i < 60 else " you idiot" if i < 3000 else " you vugara"), int(i < 3000)) for i in range(6000)]
+    labelled = spark.createDataFrame(texts, "doc_id long, text string, label int")
+    lexicon = toxicity.train(labelled.drop("label"), labelled.drop("text"))
+    weight = lambda text: lexicon.measure(lexicon.automaton(), text)[0]
+    assert weight("such a zorgle") > 0 and weight("what a vug") > 0 and weight("a vugara and more") == 0
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(300, 16))
