@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsmith.llm import bpe, fingerprints, mixing, near, placement, private, quality, repeats, toxicity, vectors
+from logsmith.llm import bpe, fingerprints, mixing, near, placement, private, quality, repeats, rules, search, toxicity, vectors, whitening
 from logsmith.sources.tables import read_table
 
 SHARDS = tuple(f"shard-{n:03d}" for n in range(64))
@@ -107,3 +107,31 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         fingerprints.as_string(F.col("print")).alias("fingerprint"), fingerprints.as_string(F.col("edited_print")).alias("edited_fingerprint"),
         "near_edited", "near_next",
     )
+
+
+def ranked_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find items that leaked into the corpus."""
+    return search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's whitened coordinates on the eight leading principal components, a row for each."""
+    vectors_ = read_table(spark, tables_dir, "embeddings")
+    model = whitening.fit(vectors_)
+    rows = whitening.whiten(vectors_, model).select("row.vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    shares = (model.variances / model.total_variance).tolist() if model and model.total_variance else [None] * 8
+    return rows.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.array(*map(F.lit, shares)).cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(whitening.identity_error(vectors_, model) if model else None).cast("double").alias("identity_error"),
+    )
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, with the counts that the basic rules use."""
+    judged = rules.judge(read_table(spark, tables_dir, "documents"))
+    basic = F.array(*[F.lit(rule.name) for rule in rules.RULES[:2]])
+    return judged.select(
+        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        F.arrays_overlap("failed", basic).alias("base_failed"), "kept", "failed",
+    )

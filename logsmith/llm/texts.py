@@ -56,9 +56,12 @@ def powers(base: int, n: int) -> np.ndarray:
     return _powers(base, 1 << max(n, 2).bit_length())[:n]
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and of each text the index of its first word (one more entry at the end)."""
-    visible = ~SPACE[data]
+def words(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and of each text the index of its first word (one more entry at the end).
+
+    ``apart`` says for each byte value whether it stands between words.
+    """
+    visible = ~apart[data]
     first, last = visible.copy(), visible.copy()
     first[1:] &= ~visible[:-1]
     last[:-1] &= ~visible[1:]
