@@ -5,7 +5,7 @@ A line is accepted when it starts with
     <address or NULL> - - [<time>] "<request>" <status>
 
 followed by the end of the line or by a space and optional size digits;
-anything after that (referrer, user agent) is ignored.  The address is
+anything after that (referrer, user agent) may follow.  The address is
 four dot-joined digit runs, not range-checked.
 """
 
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 # Capture groups: 1 address, 2 time, 3 request, 4 status, 5 size.
 LINE_PATTERN = r'(?s)^(NULL|[0-9]+(?:\.[0-9]+){3}) - - \[(.*?)\] "(.*?)" ([0-9]+)(?: ([0-9]*)|\z)'
+# The same line, with everything after its status as the last group.
+TAIL_PATTERN = r'(?s)^(?:NULL|[0-9]+(?:\.[0-9]+){3}) - - \[.*?\] ".*?" [0-9]+( .*|)\z'
 LINE_GROUPS = ("address", "time", "request", "status", "size")
 
 # Time text: dd/Mon/yyyy:HH:mm:ss with an optional " +hhmm" or " -hhmm".
@@ -26,6 +28,11 @@ def line_groups(line: Column) -> dict[str, Column]:
     return {n: F.regexp_extract(line, LINE_PATTERN, i + 1) for i, n in enumerate(LINE_GROUPS)}
 
 
+def line_tail(line: Column) -> Column:
+    """What follows the status: size, referrer and user agent."""
+    return F.regexp_extract(line, TAIL_PATTERN, 1)
+
+
 def access_time(time_text: Column) -> Column:
     """Instant of an access-log time; a missing offset means UTC.
 

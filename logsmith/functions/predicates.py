@@ -19,7 +19,7 @@ def is_valid_ipv4(ip: Column | str = "IPAddress") -> Column:
     """Four runs of decimal digits joined by dots, each run worth 0 to 255."""
     a = F.col(ip) if isinstance(ip, str) else ip
     parts = F.split(a, r"\.", -1)
-    shape = a.rlike(r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$")
+    shape = a.rlike(r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+\z")
     in_range = F.forall(parts, lambda p: p.try_cast("int") <= 255)
     return F.coalesce(shape & in_range, F.lit(False))
 

@@ -69,12 +69,16 @@ def approx_heavy_urls(logs: DataFrame, share: float = 0.01, epsilon: float = 0.0
 
 
 def approx_param_value_cardinality(logs: DataFrame) -> DataFrame:
-    """Per parameter name: rows using it (exact) and approximate distinct values."""
+    """Per parameter name: rows using it (exact) and approximate distinct values.
+
+    Equal texts are counted first, so each different text is decoded once.
+    """
+    texts = logs.where(F.col("QueryParams").isNotNull()).groupBy("QueryParams").agg(count_rows().alias("hits"))
     return (
-        explode_params(logs)
+        explode_params(texts, keep=("hits",))
         .groupBy("parameter")
         .agg(
-            count_rows().alias("requests"),
+            F.sum("hits").alias("requests"),
             F.approx_count_distinct("value", DISTINCT_RSD).cast("bigint").alias("distinct_values"),
         )
     )

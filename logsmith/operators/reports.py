@@ -224,9 +224,18 @@ def explode_params(logs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return pairs.where(F.col("value").isNotNull())
 
 
+def param_pair_counts(logs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows per decoded pair, and per ``keep``: ``parameter, value, hits``.
+
+    Equal texts are counted first, so each different text is decoded once.
+    """
+    texts = logs.where(F.col("QueryParams").isNotNull()).groupBy(*keep, "QueryParams").agg(count_rows().alias("hits"))
+    return explode_params(texts, keep=(*keep, "hits")).groupBy(*keep, "parameter", "value").agg(F.sum("hits").alias("hits"))
+
+
 def top_param_pairs(logs: DataFrame, k: int = 10) -> DataFrame:
     """The k most frequent decoded (parameter, value) pairs."""
-    counts = explode_params(logs).groupBy("parameter", "value").agg(count_rows().alias("hits"))
+    counts = param_pair_counts(logs)
     return top_k(counts, k, [F.desc("hits"), F.asc("parameter"), F.asc("value")])
 
 
@@ -253,10 +262,7 @@ WHERE rank <= 5
 
 def top_params_per_path(logs: DataFrame, k: int = 3) -> DataFrame:
     """For each URL path, its k most frequent decoded (parameter, value) pairs."""
-    pairs = explode_params(
-        logs.where(F.col("URL").isNotNull()).withColumn("path", url_path()), keep=("path",)
-    )
-    counts = pairs.groupBy("path", "parameter", "value").agg(count_rows().alias("hits"))
+    counts = param_pair_counts(logs.where(F.col("URL").isNotNull()).withColumn("path", url_path()), keep=("path",))
     ranked = top_k_per_group(counts, ["path"], k, [F.desc("hits"), F.asc("parameter"), F.asc("value")])
     return ranked.select("path", F.col("rank").cast("int"), "parameter", "value", "hits")
 
@@ -264,7 +270,7 @@ def top_params_per_path(logs: DataFrame, k: int = 3) -> DataFrame:
 def param_key_stats(logs: DataFrame) -> DataFrame:
     """Per parameter name: rows using it and exact distinct decoded values ('' included)."""
     return (
-        explode_params(logs)
+        param_pair_counts(logs)
         .groupBy("parameter")
-        .agg(count_rows().alias("requests"), F.count_distinct("value").alias("distinct_values"))
+        .agg(F.sum("hits").alias("requests"), count_rows().alias("distinct_values"))
     )

@@ -154,6 +154,33 @@ WHERE url IS NOT NULL AND next_url IS NOT NULL GROUP BY 1, 2
 """
 
 
+def session_entry_exit_paths(logs: DataFrame, gap_seconds: int = GAP_SECONDS, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Per path: sessions whose first request is there, and sessions whose last one is.
+
+    Requests follow each other by time, then path, NULL first.  A session that
+    begins or ends with a NULL URL has no entry or no exit.
+    """
+    row = F.struct("sec", "path")
+    buckets = _stitched(_requests(logs, gap_seconds, bucket_seconds), gap_seconds, F.min(row).alias("first_row"), F.max(row).alias("last_row"))
+    sessions = buckets.groupBy("ip", "session_start").agg(F.min("first_row").alias("entry"), F.max("last_row").alias("exit"))
+    end = lambda path, entries, exits: F.struct(F.col(path).alias("path"), F.lit(entries).alias("entries"), F.lit(exits).alias("exits"))
+    ends = sessions.select(F.inline(F.array(end("entry.path", 1, 0), end("exit.path", 0, 1)))).where(F.col("path").isNotNull())
+    return ends.groupBy("path").agg(F.sum("entries").alias("entries"), F.sum("exits").alias("exits"))
+
+
+SESSION_ENTRY_EXIT_PATHS_SQL = """
+WITH r AS (
+  SELECT "IPAddress" AS ip, epoch("Timestamp") AS sec, split_part("URL", '?', 1) AS path
+  FROM access_log WHERE "IPAddress" IS NOT NULL AND "Timestamp" IS NOT NULL),
+o AS (SELECT *, sec - lag(sec) OVER (PARTITION BY ip ORDER BY sec) AS pause FROM r),
+n AS (SELECT *, count(*) FILTER (WHERE pause > 1800) OVER (PARTITION BY ip ORDER BY sec) AS sid FROM o),
+e AS (SELECT *, row_number() OVER (PARTITION BY ip, sid ORDER BY sec, path NULLS FIRST) AS place,
+        count(*) OVER (PARTITION BY ip, sid) AS requests FROM n)
+SELECT path, count(*) FILTER (WHERE place = 1) AS entries, count(*) FILTER (WHERE place = requests) AS exits
+FROM e WHERE path IS NOT NULL AND place IN (1, requests) GROUP BY 1
+"""
+
+
 def bounce_paths(logs: DataFrame, gap_seconds: int = GAP_SECONDS, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Per entry path: sessions starting there and those with a single request."""
     first = F.min(F.struct("sec", "path", "URL")).alias("first_row")

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsmith.operators import approx, clients, dedupe, graph, models, quality, reports, sessions, stats, traffic
+from logsmith.operators import approx, clients, dedupe, graph, models, probes, quality, reports, sessions, stats, traffic
 from logsmith.sources.tables import read_logs
 
 
@@ -66,6 +66,8 @@ params_consistency_check = over_logs(quality.params_consistency_check)
 client_sessions = over_logs(sessions.client_sessions)
 session_daily_summary = over_logs(sessions.session_daily_summary)
 path_transitions = over_logs(sessions.path_transitions)
+session_entry_exit_paths = over_logs(sessions.session_entry_exit_paths)
+missing_path_probes = over_logs(probes.missing_path_probes)
 bounce_paths = over_logs(sessions.bounce_paths)
 path_rank = over_logs(lambda logs: graph.path_rank(sessions.path_transitions(logs)))
 param_key_stats = over_logs(reports.param_key_stats)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsmith.operators import dedupe, models, parse, quality
-from logsmith.sources.tables import read_log_lines, read_table
+from logsmith.operators import dedupe, models, parse, quality, reconcile, visits
+from logsmith.sources.tables import read_log_lines, read_logs, read_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,6 +42,20 @@ def file_load_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.file_load_status(lines, read_table(spark, tables_dir, "load_journal"))
 
 
+def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many rows of each raw file the stored table holds."""
+    lines = read_log_lines(spark, tables_dir).select("source_file", "line")
+    return reconcile.load_reconciliation(lines, read_logs(spark, tables_dir), read_table(spark, tables_dir, "load_journal"))
+
+
+def broken_link_referrers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.broken_link_referrers(_lines(spark, tables_dir), "line")
+
+
+def client_user_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.client_user_agents(_lines(spark, tables_dir), "line")
+
+
 def bot_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of every accepted address; the held-out ROC area is logged."""
     logs = parse.parse_access_lines(_lines(spark, tables_dir), "line")

@@ -77,6 +77,21 @@ def test_streams_and_batch_loads_share_a_store(spark, tmp_path):
     assert sorted(r["URL"] for r in run_ingest(spark, paths).collect()) == ["/a", "/b", "/c", "/d", "/e", "/f", "/g"]
 
 
+def test_a_stream_skips_rows_that_the_store_holds(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    lines = [line("02/Mar/2024:12:00:00", f"/{n}") for n in range(4)]
+    old = spark.createDataFrame([(x,) for x in [lines[0], lines[0], lines[1]]], "value string")
+    store = str(tmp_path / "store")
+    write_store(parse_access_lines(old), store, "error")
+    write_arrival(str(landing), "a.txt", [*lines[1:3], "garbage"], 1_000)
+    for run in ("first", "again"):  # the second run knows nothing of the first one's checkpoint
+        paths = StreamPaths(str(landing), store, str(tmp_path / run / "quarantine"), str(tmp_path / run / "ck"))
+        assert sorted(r["URL"] for r in run_ingest(spark, paths, skip_stored=True).collect()) == ["/0", "/0", "/1", "/2"]
+    ingest_access_logs(spark.createDataFrame([(lines[3],)], "value string"), store, None)
+    assert read_store(spark, store).count() == 5
+
+
 def test_a_batch_that_only_started_appends_what_is_missing(spark, tmp_path):
     paths = StreamPaths("", str(tmp_path / "store"), "", str(tmp_path / "ck"))
     rows = parse_access_lines(spark.createDataFrame([(line("02/Mar/2024:12:00:00", u),) for u in ("/a", "/b")], "value string"))
