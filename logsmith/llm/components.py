@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsmith.llm.tables import keep
+from logsmith.llm.tables import discard, keep
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -25,7 +25,8 @@ def components(edges: DataFrame) -> DataFrame:
         # Small star: smaller neighbours and the node itself hang on the smallest neighbour.
         low = large.groupBy("node").agg(F.min("root").alias("low"))
         small = large.join(low, "node").where("root <> low").select(F.col("root").alias("node"), F.col("low").alias("root"))
-        pairs = keep(small.union(low.select("node", "low")).distinct(), "edges")
+        before, pairs = pairs, keep(small.union(low.select("node", "low")).distinct(), "edges")
+        discard(before)
     return pairs
 
 

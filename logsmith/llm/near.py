@@ -22,12 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsmith.llm.components import components
-from logsmith.llm.tables import keep
+from logsmith.llm.tables import discard, keep
 from logsmith.llm.texts import mixed, text_shingles
 
-#: Frequencies are estimated in 2 ** SKETCH_BITS counters (two bytes each), which every task gets.  More order large corpora better.
-SKETCH_BITS = 22
+#: Frequencies are estimated in 2 ** SKETCH_BITS counters (four bytes each), which every task gets.  More order large corpora better.
+SKETCH_BITS = 21
 SKETCH_BLOCK = 1 << 16
+MOST = (1 << 32) - 1
 #: Up to so many documents with a shingle in their prefix are paired; more share a family.
 PAIRED = 32
 #: Documents and shingles of one family that form a part; a block compares two parts.
@@ -40,13 +41,13 @@ def _buckets(shingles: np.ndarray) -> np.ndarray:
 
 
 def shingle_frequencies(docs: DataFrame, size: int) -> np.ndarray:
-    """How many shingles of all documents fall on each counter, up to 65,535.  The result's size is fixed."""
+    """How many shingles of all documents fall on each counter.  The result's size is fixed."""
 
     def blocks(counts: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts) // SKETCH_BLOCK), pa.int32()), pa.array([c.tobytes() for c in counts.reshape(-1, SKETCH_BLOCK)], pa.binary())], ["block", "counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << SKETCH_BITS, np.uint16)
+        total = np.zeros(1 << SKETCH_BITS, np.uint32)
         for batch in batches:
             waiting, rows = 0, []
             for shingles in text_shingles(batch.column("text"), size):
@@ -63,34 +64,44 @@ def shingle_frequencies(docs: DataFrame, size: int) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts"), strict=True):
-                had = sums.setdefault(block, np.zeros(SKETCH_BLOCK, np.uint32))
-                np.minimum(had + np.frombuffer(counts.as_buffer(), np.uint16), 65_535, out=had)
+                had = sums.setdefault(block, np.zeros(SKETCH_BLOCK, np.uint64))
+                had += np.frombuffer(counts.as_buffer(), np.uint32)
         for block, counts in sums.items():
-            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([counts.astype(np.uint16).tobytes()], pa.binary())], ["block", "counts"])
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([np.minimum(counts, MOST).astype(np.uint32).tobytes()], pa.binary())], ["block", "counts"])
 
     schema = "block int, counts binary"
     merged = docs.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(merge, schema)
-    total = np.zeros((1 << SKETCH_BITS) // SKETCH_BLOCK * SKETCH_BLOCK, np.uint16).reshape(-1, SKETCH_BLOCK)
+    total = np.zeros((1 << SKETCH_BITS) // SKETCH_BLOCK * SKETCH_BLOCK, np.uint32).reshape(-1, SKETCH_BLOCK)
     for row in merged.collect():
-        total[row.block] = np.frombuffer(row.counts, np.uint16)
+        total[row.block] = np.frombuffer(row.counts, np.uint32)
     return total.ravel()
 
 
 def _add(total: np.ndarray, buckets: np.ndarray) -> None:
     found, n = np.unique(buckets, return_counts=True)
-    total[found] = np.minimum(total[found].astype(np.int64) + n, 65_535)
+    total[found] = np.minimum(total[found].astype(np.int64) + n, MOST)
 
 
-def prefix(shingles: np.ndarray, frequencies: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
-    """The document's prefix and how many of it a near duplicate must share."""
+def chance_load(frequencies: np.ndarray) -> float:
+    """What rare shingles that share a counter add up to, at most, in nearly all counters."""
+    mean = float(frequencies.mean())
+    return mean + 3 * mean**0.5
+
+
+def prefix(shingles: np.ndarray, frequencies: np.ndarray, load: float, percent: int) -> tuple[np.ndarray, int]:
+    """The document's prefix and how many of it a near duplicate must share.
+
+    Counters order the shingles.  Only what they hold above the ``load`` of
+    chance counts as the frequency of a shingle, however large the corpus is.
+    """
     n = len(shingles)
     if not n:
         return shingles, 0
     often = frequencies[_buckets(shingles)].astype(np.int64)
     order = np.lexsort((shingles, often))
     base = n - -(-percent * n // 100) + 1
-    cost = np.cumsum(often[order] - 1)
-    choices = sorted({min(n - base + 1, max(1, -(-base * part // 4))) for part in (1, 2, 4)})
+    cost = np.cumsum(np.maximum(often[order] - 1 - load, 0))
+    choices = sorted({min(n - base + 1, max(1, -(-base * part // 4))) for part in (0, 1, 2, 4)})
     matches = min(choices, key=lambda k: (base + k) + cost[base + k - 2] / k)
     return shingles[order[: base + matches - 1]], matches
 
@@ -100,13 +111,14 @@ def _identity() -> list[Column]:
 
 
 def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    frequencies = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs, size))
+    counted = shingle_frequencies(docs, size)
+    frequencies, load = docs.sparkSession.sparkContext.broadcast(counted), chance_load(counted)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, sizes, needed, prefixes = [], [], [], []
             for shingles in text_shingles(batch.column("text"), size):
-                front, matches = prefix(shingles, frequencies.value, percent)
+                front, matches = prefix(shingles, frequencies.value, load, percent)
                 digest = np.array([mixed(shingles).sum(dtype=np.uint64), mixed(~shingles).sum(dtype=np.uint64)])
                 keys.append(digest.tobytes() if len(shingles) else None)
                 sizes.append(len(shingles))
@@ -122,21 +134,27 @@ def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def _families(classes: DataFrame, percent: int) -> DataFrame:
-    """Groups of sets that may hold similar ones: ``node`` (the set's key) and ``root``."""
-    postings = keep(classes.select("key", "n_shingles", "needed", F.explode("prefix").alias("shingle")), "postings")
-    held = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents"), F.min("key").alias("first")).where("documents > 1")
+    """Groups of sets that may hold similar ones: ``node`` (the set's number) and ``root``.
+
+    Postings come from the prefixes whenever they are needed and aren't
+    written.  Only those of shingles that several sets hold go on.
+    """
+    postings = classes.select(F.explode("prefix").alias("shingle"), "number", F.col("n_shingles").cast("int").alias("n_shingles"), "needed")
+    held = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents"), F.min("number").alias("first")).where("documents > 1")
     shared = keep(postings.join(held, "shingle"), "shared-postings")
-    few = shared.where(F.col("documents") <= PAIRED).select("shingle", "key", "n_shingles", "needed")
+    few = shared.where(F.col("documents") <= PAIRED).select("shingle", "number", "n_shingles", "needed")
     a, b = few.alias("a"), few.alias("b")
-    smaller, larger = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
+    smaller, larger = F.least("a.n_shingles", "b.n_shingles").cast("long"), F.greatest("a.n_shingles", "b.n_shingles").cast("long")
     pairs = (
-        a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.key") < F.col("b.key")) & (100 * smaller >= percent * larger))
-        .groupBy(F.col("a.key").alias("a"), F.col("b.key").alias("b"))
+        a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.number") < F.col("b.number")) & (100 * smaller >= percent * larger))
+        .groupBy(F.col("a.number").alias("a"), F.col("b.number").alias("b"))
         .agg(F.count(F.lit(1)).alias("matches"), F.first(F.least("a.needed", "b.needed")).alias("needed"))
         .where("matches >= needed").select("a", "b")
     )
-    many = shared.where(F.col("documents") > PAIRED).select(F.col("key").alias("a"), F.col("first").alias("b")).distinct()
-    return components(pairs.union(many))
+    many = shared.where(F.col("documents") > PAIRED).select(F.col("number").alias("a"), F.col("first").alias("b")).distinct()
+    found = components(pairs.union(many))
+    discard(shared)
+    return found
 
 
 def _similar(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -197,9 +215,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     signed = keep(_signatures(docs, size, percent), "signatures")
     identity = F.struct("doc_id", "text_hash")
     sets = signed.where("key is not null")
-    classes = keep(sets.groupBy("key").agg(F.min(identity).alias("first"), F.min("doc_id").alias("smallest"), F.max("n_shingles").alias("n_shingles"), F.max("needed").alias("needed"), F.first("prefix").alias("prefix")), "sets")
+    # A set goes by the first half of its key where that is enough: sets with one number share a family.
+    number = F.conv(F.substring(F.hex("key"), 1, 15), 16, 10).cast("long").alias("number")
+    classes = keep(sets.groupBy("key").agg(F.min(identity).alias("first"), F.min("doc_id").alias("smallest"), F.max("n_shingles").alias("n_shingles"), F.max("needed").alias("needed"), F.first("prefix").alias("prefix")).select("*", number), "sets")
     families = _families(classes, percent)
-    members = classes.select("key", "first", "n_shingles").join(families.union(families.select("root", "root").distinct()).toDF("key", "root"), "key")
+    members = classes.select("number", "key", "first", "n_shingles").join(families.union(families.select("root", "root").distinct()).toDF("number", "root"), "number")
     total = members.groupBy("root").agg(F.greatest(F.ceil(F.sum("n_shingles") / PART_SHINGLES), F.ceil(F.count(F.lit(1)) / PART_ROWS)).cast("int").alias("parts"))
     members = members.join(total, "root").withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
