@@ -7,9 +7,11 @@ longer.  Each document picks the k that is cheapest by the estimated frequency
 of its shingles; a pair needs the smaller k of its two documents.
 
 Documents with the same set count as one.  Shingles that few documents hold
-give candidate pairs; documents that hold a frequent shingle in their prefix
-join one family without being paired.  The sets of each family are then
-compared exactly, in blocks of bounded size.
+give candidate pairs.  Each set has an outline, the number of its shingles in
+each of some hash ranges, which bounds how many it can share with another; it
+rules out nearly all pairs that aren't similar.  Documents that hold a frequent
+shingle in their prefix join one family without being paired.  The sets of each
+family are then compared exactly, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -106,6 +108,19 @@ def prefix(shingles: np.ndarray, frequencies: np.ndarray, load: float, percent:
     return shingles[order[: base + matches - 1]], matches
 
 
+def outline(shingles: np.ndarray) -> bytes:
+    """How many shingles fall in each of some equal hash ranges, at most 8 on average; 255 stands for that and more."""
+    bits = max(3, (len(shingles) // 8).bit_length())
+    return np.minimum(np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
+
+
+def most_shared(a: bytes, b: bytes) -> int:
+    """The most shingles that two sets with these outlines can have in common."""
+    one, other = (np.where(x == 255, 1 << 40, x.astype(np.int64)) for x in (np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)))
+    width = min(len(one), len(other))
+    return int(np.minimum(one.reshape(width, -1).sum(1), other.reshape(width, -1).sum(1)).sum())
+
+
 def _identity() -> list[Column]:
     return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
 
@@ -116,21 +131,37 @@ def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, sizes, needed, prefixes = [], [], [], []
+            keys, sizes, needed, outlines, prefixes = [], [], [], [], []
             for shingles in text_shingles(batch.column("text"), size):
                 front, matches = prefix(shingles, frequencies.value, load, percent)
                 digest = np.array([mixed(shingles).sum(dtype=np.uint64), mixed(~shingles).sum(dtype=np.uint64)])
                 keys.append(digest.tobytes() if len(shingles) else None)
                 sizes.append(len(shingles))
                 needed.append(matches)
+                outlines.append(outline(shingles))
                 prefixes.append(front.view(np.int64))
             ends = np.cumsum([0, *map(len, prefixes)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(prefixes)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()), pa.array(needed, pa.int32()), lists], ["doc_id", "text_hash", "key", "n_shingles", "needed", "prefix"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()), pa.array(needed, pa.int32()), pa.array(outlines, pa.binary()), lists], ["doc_id", "text_hash", "key", "n_shingles", "needed", "outline", "prefix"])
 
     rows = docs.select(*_identity(), "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(sign, f"doc_id {kind}, text_hash long, key binary, n_shingles long, needed int, prefix array<long>")
+    return rows.mapInArrow(sign, f"doc_id {kind}, text_hash long, key binary, n_shingles long, needed int, outline binary, prefix array<long>")
+
+
+def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a, b``) whose outlines allow them to be similar."""
+    sets = classes.select("number", "n_shingles", "outline")
+    both = pairs.join(sets.toDF("a", "size_a", "outline_a"), "a").join(sets.toDF("b", "size_b", "outline_b"), "b")
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = (batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()) * percent
+            bounds = [most_shared(a, b) for a, b in zip(batch.column("outline_a").to_pylist(), batch.column("outline_b").to_pylist(), strict=True)]
+            similar = pa.array((100 + percent) * np.array(bounds, np.int64) >= sizes)
+            yield batch.select(["a", "b"]).filter(similar)
+
+    return both.mapInArrow(check, "a long, b long")
 
 
 def _families(classes: DataFrame, percent: int) -> DataFrame:
@@ -152,7 +183,7 @@ def _families(classes: DataFrame, percent: int) -> DataFrame:
         .where("matches >= needed").select("a", "b")
     )
     many = shared.where(F.col("documents") > PAIRED).select(F.col("number").alias("a"), F.col("first").alias("b")).distinct()
-    found = components(pairs.union(many))
+    found = components(_possible(pairs, classes, percent).union(many))
     discard(shared)
     return found
 
@@ -217,7 +248,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     sets = signed.where("key is not null")
     # A set goes by the first half of its key where that is enough: sets with one number share a family.
     number = F.conv(F.substring(F.hex("key"), 1, 15), 16, 10).cast("long").alias("number")
-    classes = keep(sets.groupBy("key").agg(F.min(identity).alias("first"), F.min("doc_id").alias("smallest"), F.max("n_shingles").alias("n_shingles"), F.max("needed").alias("needed"), F.first("prefix").alias("prefix")).select("*", number), "sets")
+    classes = keep(sets.groupBy("key").agg(F.min(identity).alias("first"), F.min("doc_id").alias("smallest"), F.max("n_shingles").alias("n_shingles"), F.max("needed").alias("needed"), F.first("outline").alias("outline"), F.first("prefix").alias("prefix")).select("*", number), "sets")
     families = _families(classes, percent)
     members = classes.select("number", "key", "first", "n_shingles").join(families.union(families.select("root", "root").distinct()).toDF("number", "root"), "number")
     total = members.groupBy("root").agg(F.greatest(F.ceil(F.sum("n_shingles") / PART_SHINGLES), F.ceil(F.count(F.lit(1)) / PART_ROWS)).cast("int").alias("parts"))

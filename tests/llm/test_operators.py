@@ -81,6 +81,19 @@ def test_near_duplicates(docs, no_docs, rows):
     assert near.near_duplicates(no_docs).count() == 0
 
 
+def test_outlines_bound_what_two_sets_share():
+    rng = np.random.default_rng(8)
+    for n in (1, 7, 90, 5_000):
+        a = np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64) * np.uint64(2))
+        for share in (0.0, 0.5, 0.95):
+            b = np.unique(np.concatenate([a[: int(share * n)], rng.integers(0, 1 << 63, n // 3 + int((1 - share) * n), dtype=np.uint64)]))
+            bound = near.most_shared(near.outline(a), near.outline(b))
+            assert len(np.intersect1d(a, b)) <= bound <= min(len(a), len(b))
+            assert n < 5_000 or share > 0.5 or bound < 0.919 * n
+    same = np.zeros(300, np.uint64)  # all in one range
+    assert near.most_shared(near.outline(same), near.outline(same)) >= 300
+
+
 @pytest.mark.parametrize("segments", [4_000, 1])
 def test_repeated_passages(docs, no_docs, rows, segments, monkeypatch):
     monkeypatch.setattr(repeats, "ANCHOR_SEGMENTS", segments)
