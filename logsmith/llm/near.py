@@ -131,22 +131,25 @@ def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, sizes, needed, outlines, prefixes = [], [], [], [], []
+            keys, sizes, needed, outlines, rare, common = [], [], [], [], [], []
             for shingles in text_shingles(batch.column("text"), size):
                 front, matches = prefix(shingles, frequencies.value, load, percent)
+                often = frequencies.value[_buckets(front)] > load + PAIRED
                 digest = np.array([mixed(shingles).sum(dtype=np.uint64), mixed(~shingles).sum(dtype=np.uint64)])
                 keys.append(digest.tobytes() if len(shingles) else None)
                 sizes.append(len(shingles))
                 needed.append(matches)
                 outlines.append(outline(shingles))
-                prefixes.append(front.view(np.int64))
-            ends = np.cumsum([0, *map(len, prefixes)], dtype=np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(prefixes)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()), pa.array(needed, pa.int32()), pa.array(outlines, pa.binary()), lists], ["doc_id", "text_hash", "key", "n_shingles", "needed", "outline", "prefix"])
+                rare.append(front[~often].view(np.int64))
+                common.append(front[often].view(np.int64))
+            if not keys:
+                continue
+            lists = [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, part)], dtype=np.int32)), pa.array(np.concatenate(part))) for part in (rare, common)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()), pa.array(needed, pa.int32()), pa.array(outlines, pa.binary()), *lists], ["doc_id", "text_hash", "key", "n_shingles", "needed", "outline", "rare", "common"])
 
     rows = docs.select(*_identity(), "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(sign, f"doc_id {kind}, text_hash long, key binary, n_shingles long, needed int, outline binary, prefix array<long>")
+    return rows.mapInArrow(sign, f"doc_id {kind}, text_hash long, key binary, n_shingles long, needed int, outline binary, rare array<long>, common array<long>")
 
 
 def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -164,27 +167,70 @@ def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(check, "a long, b long")
 
 
+def _group_node(shingles: np.ndarray) -> np.ndarray:
+    """A node that stands for all sets with a shingle; sets have numbers from 0 up, these are negative."""
+    return -1 - (mixed(shingles.view(np.uint64)) >> np.uint64(2)).astype(np.int64)
+
+
+def _meetings(percent: int):
+    """From postings sorted by shingle the pairs of sets that meet: ``a, b, needed``.
+
+    Where more than ``PAIRED`` sets meet, each is linked with the shingle's own
+    node instead, and ``needed`` is -1.  Between batches no more postings of a
+    shingle are held than show that.
+    """
+
+    def met(shingle: np.ndarray, number: np.ndarray, size: np.ndarray, needed: np.ndarray) -> pa.RecordBatch:
+        starts = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
+        counts = np.diff(np.append(starts, len(shingle)))
+        crowded = np.repeat(counts > PAIRED, counts)
+        found = [(number[crowded], _group_node(shingle[crowded]), np.full(crowded.sum(), -1))]
+        for step in range(1, min(int(counts.max()), PAIRED)):
+            i = np.flatnonzero((shingle[step:] == shingle[:-step]) & ~crowded[step:])
+            j = i + step
+            similar = (100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j])) & (number[i] != number[j])
+            i, j = i[similar], j[similar]
+            found.append((np.minimum(number[i], number[j]), np.maximum(number[i], number[j]), np.minimum(needed[i], needed[j])))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(part).astype(np.int64)) for part in zip(*found, strict=True)], ["a", "b", "needed"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(0, np.int64)] * 4
+        for batch in batches:
+            held = [np.concatenate([old, new.to_numpy()]) for old, new in zip(held, batch.columns, strict=True)]
+            if not len(held[0]):
+                continue
+            last = int(np.searchsorted(held[0], held[0][-1]))  # this shingle may go on in the next batch
+            if last:
+                yield met(*(column[:last] for column in held))
+            held = [column[last:] for column in held]
+            if len(held[0]) > PAIRED:
+                yield met(*held)
+                held = [column[: PAIRED + 1] for column in held]
+        if len(held[0]):
+            yield met(*held)
+
+    return run
+
+
 def _families(classes: DataFrame, percent: int) -> DataFrame:
     """Groups of sets that may hold similar ones: ``node`` (the set's number) and ``root``.
 
-    Postings come from the prefixes whenever they are needed and aren't
-    written.  Only those of shingles that several sets hold go on.
+    Postings of rare shingles are shuffled once and not written.  Those of
+    common ones link their sets with the shingle's node right away, so no
+    shingle is hot.
     """
-    postings = classes.select(F.explode("prefix").alias("shingle"), "number", F.col("n_shingles").cast("int").alias("n_shingles"), "needed")
-    held = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents"), F.min("number").alias("first")).where("documents > 1")
-    shared = keep(postings.join(held, "shingle"), "shared-postings")
-    few = shared.where(F.col("documents") <= PAIRED).select("shingle", "number", "n_shingles", "needed")
-    a, b = few.alias("a"), few.alias("b")
-    smaller, larger = F.least("a.n_shingles", "b.n_shingles").cast("long"), F.greatest("a.n_shingles", "b.n_shingles").cast("long")
-    pairs = (
-        a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.number") < F.col("b.number")) & (100 * smaller >= percent * larger))
-        .groupBy(F.col("a.number").alias("a"), F.col("b.number").alias("b"))
-        .agg(F.count(F.lit(1)).alias("matches"), F.first(F.least("a.needed", "b.needed")).alias("needed"))
-        .where("matches >= needed").select("a", "b")
-    )
-    many = shared.where(F.col("documents") > PAIRED).select(F.col("number").alias("a"), F.col("first").alias("b")).distinct()
-    found = components(_possible(pairs, classes, percent).union(many))
-    discard(shared)
+    postings = classes.select(F.explode("rare").alias("shingle"), "number", "n_shingles", F.col("needed").cast("long"))
+    sorted_ = postings.repartition("shingle").sortWithinPartitions("shingle")
+    met = sorted_.mapInArrow(_meetings(percent), "a long, b long, needed long").groupBy("a", "b").agg(F.count(F.lit(1)).alias("matches"), F.min("needed").alias("needed"))
+    met = keep(met.where("matches >= needed"), "meetings")
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("number"), pa.array(_group_node(batch.column("shingle").to_numpy()))], ["a", "b"])
+
+    common = classes.select("number", F.explode("common").alias("shingle")).mapInArrow(linked, "a long, b long")
+    found = components(_possible(met.where("needed >= 0").select("a", "b"), classes, percent).union(met.where("needed < 0").select("a", "b")).union(common))
+    discard(met)
     return found
 
 
@@ -248,7 +294,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     sets = signed.where("key is not null")
     # A set goes by the first half of its key where that is enough: sets with one number share a family.
     number = F.conv(F.substring(F.hex("key"), 1, 15), 16, 10).cast("long").alias("number")
-    classes = keep(sets.groupBy("key").agg(F.min(identity).alias("first"), F.min("doc_id").alias("smallest"), F.max("n_shingles").alias("n_shingles"), F.max("needed").alias("needed"), F.first("outline").alias("outline"), F.first("prefix").alias("prefix")).select("*", number), "sets")
+    classes = keep(sets.groupBy("key").agg(F.min(identity).alias("first"), F.min("doc_id").alias("smallest"), F.max("n_shingles").alias("n_shingles"), F.max("needed").alias("needed"), F.first("outline").alias("outline"), F.first("rare").alias("rare"), F.first("common").alias("common")).select("*", number), "sets")
     families = _families(classes, percent)
     members = classes.select("number", "key", "first", "n_shingles").join(families.union(families.select("root", "root").distinct()).toDF("number", "root"), "number")
     total = members.groupBy("root").agg(F.greatest(F.ceil(F.sum("n_shingles") / PART_SHINGLES), F.ceil(F.count(F.lit(1)) / PART_ROWS)).cast("int").alias("parts"))

@@ -6,8 +6,10 @@ import base64
 import os
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -60,6 +62,23 @@ def test_bpe_gives_the_ids_of_tiktoken(docs, no_docs):
     assert bpe.encode(no_docs, tokens).count() == 0
 
 
+@pytest.mark.parametrize("step", [1, 40, 10_000])
+def test_sets_meet_across_batches(step):
+    rng = np.random.default_rng(0)
+    shingle = np.sort(np.concatenate([rng.integers(-50, 500, 3000), np.full(200, 7)]))  # one is common
+    columns = (shingle, rng.permutation(len(shingle)), rng.integers(80, 120, len(shingle)), rng.integers(1, 3, len(shingle)))
+    batches = (pa.RecordBatch.from_arrays([pa.array(c[i : i + step]) for c in columns], list("abcd")) for i in range(0, len(shingle), step))
+    got = {tuple(r.values()) for b in near._meetings(85)(batches) for r in b.to_pylist()}
+    want = set()
+    for one in np.unique(shingle):
+        held = [tuple(int(c[i]) for c in columns[1:]) for i in np.flatnonzero(shingle == one)]
+        if len(held) > near.PAIRED:
+            want |= {(number, int(near._group_node(np.array([one]))[0]), -1) for number, _, _ in held}
+        else:
+            want |= {(min(a, b), max(a, b), min(k, m)) for (a, n, k), (b, o, m) in combinations(held, 2) if 100 * min(n, o) >= 85 * max(n, o)}
+    assert got == want
+
+
 def test_near_duplicates(docs, no_docs, rows):
     def shingles(text):
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
