@@ -46,6 +46,8 @@ OCTETS = r"^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.0*(?:[0-9]{1,2}|1
 TURNS = 3
 LEAST_SCORE = 0.6
 LEAST_VALUES = 3
+#: Matches of one text that are placed together.
+CHUNK = 128
 MATCHES = "array<struct<kind:string,start:bigint,end:bigint,value:string,before:string>>"
 
 
@@ -61,6 +63,26 @@ def _is_phone(value: Column) -> Column:
     return F.length(_digits(value)).between(8, 15)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _chunks(items: Column) -> Column:
+    """The items in runs of ``CHUNK``, so that no step of an aggregate copies a long list."""
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(CHUNK)), lambda first: F.slice(items, first, CHUNK))
+
+
+def _placed(parts: Column) -> Column:
+    """Joins the matches of all chunks: those of a chunk start after the text (``at``) of the chunks before it."""
+    starts = lambda ps: F.aggregate(ps, F.array(F.lit(0).cast("long")), lambda at, part: F.concat(at, F.array(F.element_at(at, -1) + part["at"])))
+
+    def moved(part: Column, by: Column) -> Column:
+        return F.transform(part["found"], lambda m: F.struct(m["kind"].alias("kind"), (m["start"] + by).alias("start"), (m["end"] + by).alias("end"), m["value"].alias("value"), m["before"].alias("before")))
+
+    return _once(parts, lambda ps: F.flatten(F.zip_with(ps, F.slice(starts(ps), 1, F.size(ps)), moved)))
+
+
 def _matches(text: Column, pattern: str, kind: str, before: int = 0) -> Column:
     """All matches as ``kind, start, end, value, before``; positions count code points, the end is exclusive.
 
@@ -77,7 +99,8 @@ def _matches(text: Column, pattern: str, kind: str, before: int = 0) -> Column:
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values))
     items = F.zip_with(gaps, values, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-    found = F.aggregate(items, F.struct(F.lit(0).cast("long").alias("at"), none.alias("found")), add, lambda state: state["found"])
+    found = _once(items, lambda all_: _once(_chunks(all_), lambda chunks: _placed(F.transform(
+        chunks, lambda chunk: F.aggregate(chunk, F.struct(F.lit(0).cast("long").alias("at"), none.alias("found")), add)))))
     return F.when(F.regexp_instr(text, F.lit(pattern)) > 0, found).otherwise(none)
 
 
