@@ -36,6 +36,8 @@ PAIRED = 32
 #: Documents and shingles of one family that form a part; a block compares two parts.
 PART_ROWS, PART_SHINGLES = 1_000, 500_000
 GROUP_SHINGLES = 2_000_000
+#: Words of 64 bits in the table that tells which texts a comparison needs.
+TABLE_WORDS = 1 << 19
 
 
 def _buckets(shingles: np.ndarray) -> np.ndarray:
@@ -280,6 +282,24 @@ def _compare(size: int, percent: int):
     return run
 
 
+def _needed_texts(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, text`` of the members' documents, and a few others.
+
+    A bit table of fixed size goes to all tasks and holds a bit for each
+    member, so that other texts aren't shuffled.  If a very large corpus fills
+    it, more texts pass; the join that follows leaves them out.
+    """
+    place = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(64 * TABLE_WORDS))
+    bits = members.select("first.doc_id", "first.text_hash").select(place.alias("place"))
+    bits = bits.groupBy(F.expr("place div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits")).toArrow()
+    table = np.zeros(TABLE_WORDS, np.int64)
+    table[bits["word"].to_numpy()] = bits["bits"].to_numpy()
+    one = docs.sparkSession.createDataFrame([(table.tolist(),)], "words array<long>")
+    texts = docs.select(*_identity(), "text").withColumn("place", place)
+    held = F.getbit(F.get("words", F.expr("cast(place div 64 as int)")), F.expr("cast(place % 64 as int)")) == 1
+    return texts.join(F.broadcast(one), held, "left_semi").drop("place")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups documents whose sets of ``size``-word shingles are similar to ``percent`` or more.
 
@@ -303,7 +323,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     members = members.select("key", "first", "n_shingles", "root", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
     members = keep(members, "families")
     groups = (members.agg(F.sum("n_shingles")).first()[0] or 0) // GROUP_SHINGLES + 1
-    d, m = docs.select(*_identity(), "text").alias("d"), members.alias("m")
+    d, m = _needed_texts(docs, members).alias("d"), members.alias("m")
     texts = d.join(m, F.col("d.doc_id").eqNullSafe(F.col("m.first.doc_id")) & (F.col("d.text_hash") == F.col("m.first.text_hash"))).select("text", "key", "root", "low", "high")
     links = texts.groupBy(F.pmod(F.xxhash64("root", "low", "high"), F.lit(groups))).applyInArrow(_compare(size, percent), "a binary, b binary")
     roots = components(links).withColumnRenamed("node", "key")
