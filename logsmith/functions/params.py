@@ -88,3 +88,11 @@ def params_map(params_text: Column) -> Column:
     last = F.filter(entries, lambda e, i: ~F.exists(later(i), lambda other: other["key"] == e["key"]))
     whole = F.regexp_replace(params_text, _STRINGS, "").rlike(_OBJECT)
     return F.when(whole, F.map_from_entries(last))
+
+
+def may_hold(params_text: str, *names: str) -> Column:
+    """False only for stored texts without any of these parameters; cheaper than decoding them.
+
+    A name that is written with escapes has a backslash in the text.
+    """
+    return F.greatest(*(F.col(params_text).contains(part) for part in (*names, "\\")))

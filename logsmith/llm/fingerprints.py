@@ -6,8 +6,9 @@ only the paragraphs it touches, however long the text is.  Each paragraph's
 digest is added to three cells of a small table.  Subtracting the tables of
 two texts leaves only the paragraphs that differ, and these are peeled off:
 a cell with one digest names it, and taking it out of its other cells frees
-more.  If cells stay mixed up, too many paragraphs differ for the table, and
-the digests themselves are compared.
+more.  If cells stay mixed up, too many paragraphs differ for the table.  Then a
+table 16 times as large is built, as 16 tables that each take the digests with
+one value of four bits, and those of them that stay mixed up grow in turn.
 """
 
 from __future__ import annotations
@@ -15,11 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsmith.llm.tables import keep
+from logsmith.sources.kept import keep
 
 #: Cells a third of the table.
 SIZE = 12
 PEEL_ROUNDS = 16
+#: A table grows by this many bits of the digests, until two digests can't share one.
+GROWTH_BITS = 4
 SENTENCE_END = r"(?<=[.!?]\s)|(?<=[\n。！？])"
 #: Characters from which a sentence is cut further, on average every ``CUT_EVERY`` characters.
 LONG_SENTENCE = 400
@@ -101,6 +104,29 @@ def _only_in_each(cells: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(PEEL_ROUNDS)), start, peel, done)
 
 
+def _with_larger_tables(a: Column, b: Column) -> Column:
+    """What ``_only_in_each`` says of two lists of digests, from tables that grow where they stay mixed up."""
+
+    def grow(pair: Column, step: Column) -> Column:
+        value = lambda d: F.call_function("shiftrightunsigned", d, step * GROWTH_BITS).bitwiseAND(F.lit((1 << GROWTH_BITS) - 1))
+        part = lambda digests, i: F.filter(digests, lambda d: value(d) == i)
+        parts = F.transform(F.sequence(F.lit(0), F.lit((1 << GROWTH_BITS) - 1)), lambda i: F.struct(part(pair["a"], i).alias("a"), part(pair["b"], i).alias("b")))
+        return F.filter(parts, lambda p: (F.size(p["a"]) > 0) | (F.size(p["b"]) > 0))
+
+    def retry(state: Column, step: Column) -> Column:
+        peeled = lambda p: F.struct(p["a"].alias("a"), p["b"].alias("b"), _only_in_each(_subtract(_table(p["a"]), _table(p["b"]))).alias("only"))
+        count = lambda tried, side: F.aggregate(tried, state[side], lambda n, t: n + F.coalesce(t["only"][side], F.lit(0)))
+        mixed_up = lambda tried: F.transform(F.filter(tried, lambda t: t["only"].isNull()), lambda t: F.struct(t["a"].alias("a"), t["b"].alias("b")))
+        larger = F.transform(F.flatten(F.transform(state["open"], lambda pair: grow(pair, step))), peeled)
+        return F.when(F.size(state["open"]) == 0, state).otherwise(
+            _let(larger, lambda tried: F.struct(mixed_up(tried).alias("open"), count(tried, "first").alias("first"), count(tried, "second").alias("second")))
+        )
+
+    start = F.struct(F.array(F.struct(a.alias("a"), b.alias("b"))).alias("open"), F.lit(0).alias("first"), F.lit(0).alias("second"))
+    steps = F.sequence(F.lit(0), F.lit(64 // GROWTH_BITS - 1))
+    return F.aggregate(steps, start, retry, lambda s: F.struct(s["first"].alias("first"), s["second"].alias("second")))
+
+
 def fingerprint(digests: Column) -> Column:
     """From ``paragraphs(text)``: the ``digests`` and the ``cells`` of their table."""
     return _let(digests, lambda d: F.struct(d.alias("digests"), _table(d).alias("cells")))
@@ -114,8 +140,7 @@ def as_string(print_: Column) -> Column:
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of paragraphs that two fingerprints have in common, 0 to 1.  Two empty texts are alike."""
-    only = lambda x, y: F.size(F.array_except(x["digests"], y["digests"]))
-    differing = F.coalesce(_only_in_each(_subtract(a["cells"], b["cells"])), F.struct(only(a, b).alias("first"), only(b, a).alias("second")))
+    differing = F.coalesce(_only_in_each(_subtract(a["cells"], b["cells"])), _with_larger_tables(a["digests"], b["digests"]))
 
     def share(differ: Column) -> Column:
         either = F.size(a["digests"]) + differ["second"]

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsmith.llm.tables import keep
+from logsmith.sources.kept import keep
 
 #: Leading ticket bits that each level of the histogram resolves.
 LEVEL_BITS = 12

@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsmith.llm.components import components
-from logsmith.llm.tables import discard, keep
+from logsmith.operators.components import components
+from logsmith.sources.kept import discard, keep
 from logsmith.llm.texts import mixed, text_shingles
 
 #: Frequencies are estimated in 2 ** SKETCH_BITS counters (four bytes each), which every task gets.  More order large corpora better.

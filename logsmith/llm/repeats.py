@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logsmith.llm.tables import keep
+from logsmith.sources.kept import keep
 from logsmith.llm.texts import BASE, BASE_INVERSE, BYTE_CODES, mixed, powers, utf8_slices
 
 #: Length of the substrings whose hashes choose the anchors.

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsmith.llm.components import components
-from logsmith.llm.tables import keep
+from logsmith.operators.components import components
+from logsmith.sources.kept import keep
 from logsmith.llm.texts import mixed
 
 #: With 12 projections of width 2, a pair with a cosine of 0.95 shares a bucket with a chance of 0.2 a table, and of 0.998 in any of 28.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsmith.llm.tables import discard, keep
+from logsmith.sources.kept import discard, keep
 
 
 def components(edges: DataFrame) -> DataFrame:

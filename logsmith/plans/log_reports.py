@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsmith.operators import approx, clients, dedupe, graph, models, probes, quality, reports, sessions, stats, traffic
+from logsmith.operators import approx, clients, dedupe, goals, graph, limits, models, probes, quality, reports, sessions, stats, traffic, visitors
 from logsmith.sources.tables import read_logs
 
 
@@ -79,3 +79,7 @@ client_behavior_clusters = over_logs(models.client_behavior_clusters)
 traffic_forecast = over_logs(models.traffic_forecast)
 path_error_rates = over_logs(traffic.path_error_rates)
 hourly_status_class_bytes = over_logs(traffic.hourly_status_class_bytes)
+goal_funnel = over_logs(goals.goal_funnel)
+conversions_by_source = over_logs(goals.conversions_by_source)
+visitor_identities = over_logs(visitors.visitor_identities)
+rate_limit_preview = over_logs(limits.rate_limit_preview)

@@ -189,6 +189,29 @@ def test_fingerprints_of_long_texts_with_scattered_edits(spark, end):
     assert 0.9 < scattered < 1.0 and part == pytest.approx(0.4, abs=0.03)
 
 
+def test_fingerprints_recover_hundreds_of_differing_paragraphs(spark):
+    table = spark.createDataFrame([(list(range(1000)), list(range(300, 1700))), ([], list(range(500))), (list(range(40)), list(range(39)))], "a array<long>, b array<long>")
+    a, b = (F.transform(c, lambda n: F.xxhash64(n)) for c in "ab")
+    found = table.select(fingerprints._with_larger_tables(a, b).alias("only"), fingerprints.likeness(fingerprints.fingerprint(a), fingerprints.fingerprint(b)).alias("near")).collect()
+    assert [tuple(r.only) for r in found] == [(300, 700), (0, 500), (1, 0)]
+    assert [r.near for r in found] == pytest.approx([700 / 1700, 0, 39 / 40])
+
+
+def test_edited_texts_and_likeness_equal_a_plain_version(spark):
+    rng = np.random.default_rng(3)
+    sentences = [f"Made-up sentence {n} of some words. " for n in range(400)]
+    texts = ["".join(rng.choice(sentences[k % 4 * 60 :][:160], rng.integers(0, 200))) for k in range(25)] + [None, "", "é漢😀。x"]
+    parts = lambda text: {p for p in re.split(r"(?<=[.!?]\s)|(?<=[\n。！？])", text, flags=re.ASCII) if p}
+    alike = lambda a, b: len(parts(a) & parts(b)) / len(parts(a) | parts(b)) if a or b else 1.0
+    want = {}
+    for i, text in enumerate(t or "" for t in texts):
+        after = texts[(i + 1) % len(texts)] or ""
+        edited = text[: len(text) - len(text) // 4] + after[: len(text) // 4]
+        want[i] = (len(text), edited, pytest.approx(alike(text, edited)), pytest.approx(alike(text, after)))
+    found = fingerprints.compare_with_edit_and_next(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_chars, r.edited, r.near_edited, r.near_next) for r in found} == want
+
+
 def test_next_documents(docs, no_docs, rows):
     order = {(r.doc_id, r.text_hash): (r.next_id, r.next_hash) for r in fingerprints.next_documents(docs).collect()}
     at = start = next(iter(order))

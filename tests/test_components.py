@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from logsmith.llm.components import components
+from logsmith.operators.components import components
 
 
 def test_components_hang_on_their_smallest_node(spark):
