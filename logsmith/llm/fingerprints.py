@@ -7,8 +7,8 @@ digest is added to three cells of a small table.  Subtracting the tables of
 two texts leaves only the paragraphs that differ, and these are peeled off:
 a cell with one digest names it, and taking it out of its other cells frees
 more.  If cells stay mixed up, too many paragraphs differ for the table.  Then a
-table 16 times as large is built, as 16 tables that each take the digests with
-one value of four bits, and those of them that stay mixed up grow in turn.
+table four times as large is built, as four tables that each take the digests with
+one value of two bits, and those of them that stay mixed up grow in turn.
 """
 
 from __future__ import annotations
@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from logsmith.sources.kept import keep
 
-#: Cells a third of the table.
-SIZE = 12
+#: Bits of a digest that name its cells in the three thirds of a table, which have 16 cells each.
+TABLE_BITS = 12
 PEEL_ROUNDS = 16
 #: A table grows by this many bits of the digests, until two digests can't share one.
-GROWTH_BITS = 4
+GROWTH_BITS = 2
 SENTENCE_END = r"(?<=[.!?]\s)|(?<=[\n。！？])"
 #: Characters from which a sentence is cut further, on average every ``CUT_EVERY`` characters.
 LONG_SENTENCE = 400
@@ -50,57 +50,65 @@ def paragraphs(text: Column) -> Column:
     return F.array_distinct(F.transform(F.filter(F.flatten(parts), lambda p: p != ""), lambda p: F.xxhash64(p)))
 
 
-def _spot(digest: Column, third: Column) -> Column:
-    return third * SIZE + F.pmod(F.xxhash64(digest, third), F.lit(SIZE))
-
-
-def _xor(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+def _dealt(digests: Column, bit: int) -> Column:
+    """Four arrays: the digests by the value of their two bits from ``bit`` on."""
+    values = F.array(*[F.lit(value << bit).cast("long") for value in range(4)])
+    return F.transform(values, lambda value: F.filter(digests, lambda d: d.bitwiseAND(F.lit(3 << bit).cast("long")) == value))
 
 
 def _table(digests: Column) -> Column:
-    """Cells of ``n`` digests, their exclusive or ``key``, and that of their hashes ``check``."""
+    """Three arrays of cells of ``n`` digests, their exclusive or ``key``, and that of their hashes ``check``.
+
+    Four bits of a digest name its cell in each third.
+    """
+    none = F.lit(0).cast("long")
 
-    def third(k: int) -> Column:
-        def cell(spots: Column, i: Column) -> Column:
-            own = F.transform(F.filter(spots, lambda s: s["at"] == i), lambda s: s["d"])
-            return _let(own, lambda o: F.struct(F.size(o).alias("n"), _xor(o).alias("key"), _xor(F.transform(o, lambda d: F.xxhash64(d))).alias("check")))
+    def cell(own: Column) -> Column:
+        return F.struct(
+            F.size(own).alias("n"), F.aggregate(own, none, lambda a, d: a.bitwiseXOR(d)).alias("key"),
+            F.aggregate(own, none, lambda a, d: a.bitwiseXOR(F.xxhash64(d))).alias("check"),
+        )
 
-        at = F.transform(digests, lambda d: F.struct(d.alias("d"), _spot(d, F.lit(k).cast("long")).alias("at")))
-        return _let(at, lambda spots: F.transform(F.sequence(F.lit(k * SIZE).cast("long"), F.lit((k + 1) * SIZE - 1).cast("long")), lambda i: cell(spots, i)))
+    def third(bit: int) -> Column:
+        return F.transform(F.flatten(F.transform(_dealt(digests, bit + 2), lambda some: _dealt(some, bit))), cell)
 
-    return F.concat(*map(third, range(3)))
+    return F.array(third(0), third(4), third(8))
 
 
 def _subtract(a: Column, b: Column) -> Column:
-    return F.zip_with(a, b, lambda x, y: F.struct((x["n"] - y["n"]).alias("n"), x["key"].bitwiseXOR(y["key"]).alias("key"), x["check"].bitwiseXOR(y["check"]).alias("check")))
+    cell = lambda x, y: F.struct((x["n"] - y["n"]).alias("n"), x["key"].bitwiseXOR(y["key"]).alias("key"), x["check"].bitwiseXOR(y["check"]).alias("check"))
+    return F.zip_with(a, b, lambda x, y: F.zip_with(x, y, cell))
 
 
 def _only_in_each(cells: Column) -> Column:
     """``first`` and ``second``: how many digests only one of the two texts has.  Null if cells stay mixed up."""
 
-    def peel(state: Column, _: Column) -> Column:
-        single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["key"]) == c["check"]))
+    bits = F.array(*[F.struct(F.lit(15 << third).cast("long").alias("mask"), F.lit(value << third).cast("long").alias("value")) for third in (0, 4, 8) for value in range(16)])
+    in_use = lambda c: (c["n"] != 0) | (c["key"] != 0) | (c["check"] != 0)
+    names_one = lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["key"]) == c["check"])
 
+    def less(c: Column, taken: Column) -> Column:
+        without = lambda field: F.aggregate(taken, c[field], lambda left, s: left.bitwiseXOR(s[field])).alias(field)
+        return F.struct(F.aggregate(taken, c["n"], lambda left, s: left - s["n"]).alias("n"), without("key"), without("check"), c["mask"].alias("mask"), c["value"].alias("value"))
+
+    def peel(state: Column, _: Column) -> Column:
         def remove(found: Column) -> Column:
-            def clean(c: Column, i: Column) -> Column:
-                third = F.floor(i / SIZE)
-                own = F.filter(found, lambda s: _spot(s["key"], third) == i)
-                return _let(own, lambda o: F.when(F.size(o) == 0, c).otherwise(F.struct(
-                    (c["n"] - F.aggregate(o, F.lit(0), lambda t, s: t + s["n"])).alias("n"),
-                    c["key"].bitwiseXOR(_xor(F.transform(o, lambda s: s["key"]))).alias("key"),
-                    c["check"].bitwiseXOR(_xor(F.transform(o, lambda s: s["check"]))).alias("check"),
-                )))
+            def clean(c: Column) -> Column:
+                taken = F.filter(found, lambda s: s["key"].bitwiseAND(c["mask"]) == c["value"])
+                return _let(taken, lambda t: F.when(F.size(t) == 0, c).otherwise(less(c, t)))
 
             count = lambda n: F.size(F.filter(found, lambda s: s["n"] == n))
-            return F.when(F.size(found) == 0, state).otherwise(F.struct(
-                F.transform(state["cells"], clean).alias("cells"), (state["first"] + count(1)).alias("first"), (state["second"] + count(-1)).alias("second")
-            ))
+            return F.struct(
+                F.filter(F.transform(F.filter(state["cells"], lambda c: ~names_one(c)), clean), in_use).alias("cells"),
+                (state["first"] + count(1)).alias("first"), (state["second"] + count(-1)).alias("second"), (F.size(found) == 0).alias("ended"),
+            )
 
-        return _let(F.array_distinct(single), remove)
+        named = F.transform(F.filter(state["cells"], names_one), lambda c: F.struct(c["n"].alias("n"), c["key"].alias("key"), c["check"].alias("check")))
+        return F.when(state["ended"], state).otherwise(_let(F.array_distinct(named), remove))
 
-    start = F.struct(cells.alias("cells"), F.lit(0).alias("first"), F.lit(0).alias("second"))
-    done = lambda s: F.when(F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["key"] == 0)), F.struct(s["first"].alias("first"), s["second"].alias("second")))
+    placed = F.zip_with(F.flatten(cells), bits, lambda c, place: F.struct(*[c[f].alias(f) for f in ("n", "key", "check")], *[place[f].alias(f) for f in ("mask", "value")]))
+    start = F.struct(F.filter(placed, in_use).alias("cells"), F.lit(0).alias("first"), F.lit(0).alias("second"), F.lit(False).alias("ended"))
+    done = lambda s: F.when(F.size(s["cells"]) == 0, F.struct(s["first"].alias("first"), s["second"].alias("second")))
     return F.aggregate(F.sequence(F.lit(1), F.lit(PEEL_ROUNDS)), start, peel, done)
 
 
@@ -108,7 +116,7 @@ def _with_larger_tables(a: Column, b: Column) -> Column:
     """What ``_only_in_each`` says of two lists of digests, from tables that grow where they stay mixed up."""
 
     def grow(pair: Column, step: Column) -> Column:
-        value = lambda d: F.call_function("shiftrightunsigned", d, step * GROWTH_BITS).bitwiseAND(F.lit((1 << GROWTH_BITS) - 1))
+        value = lambda d: F.call_function("shiftrightunsigned", d, TABLE_BITS + step * GROWTH_BITS).bitwiseAND(F.lit((1 << GROWTH_BITS) - 1))
         part = lambda digests, i: F.filter(digests, lambda d: value(d) == i)
         parts = F.transform(F.sequence(F.lit(0), F.lit((1 << GROWTH_BITS) - 1)), lambda i: F.struct(part(pair["a"], i).alias("a"), part(pair["b"], i).alias("b")))
         return F.filter(parts, lambda p: (F.size(p["a"]) > 0) | (F.size(p["b"]) > 0))
@@ -123,7 +131,7 @@ def _with_larger_tables(a: Column, b: Column) -> Column:
         )
 
     start = F.struct(F.array(F.struct(a.alias("a"), b.alias("b"))).alias("open"), F.lit(0).alias("first"), F.lit(0).alias("second"))
-    steps = F.sequence(F.lit(0), F.lit(64 // GROWTH_BITS - 1))
+    steps = F.sequence(F.lit(0), F.lit((64 - TABLE_BITS) // GROWTH_BITS - 1))
     return F.aggregate(steps, start, retry, lambda s: F.struct(s["first"].alias("first"), s["second"].alias("second")))
 
 
@@ -135,7 +143,7 @@ def fingerprint(digests: Column) -> Column:
 def as_string(print_: Column) -> Column:
     """The fingerprint's cells as text: ``n:key:check`` of each cell in use."""
     cell = lambda c: F.when(c["n"] == 0, F.lit("")).otherwise(F.concat_ws(":", c["n"], F.hex(c["key"]), F.hex(c["check"])))
-    return F.array_join(F.transform(print_["cells"], cell), ",")
+    return F.array_join(F.transform(F.flatten(print_["cells"]), cell), ",")
 
 
 def likeness(a: Column, b: Column) -> Column:
