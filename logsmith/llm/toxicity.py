@@ -1,13 +1,16 @@
 """Toxicity from a weighted lexicon that is matched in one pass by an Aho-Corasick automaton.
 
-Texts are folded first: upper case, look-alike letters of other alphabets and
-digits that stand for letters become plain letters, and marks become spaces.
+Texts are folded first: upper case, accented, full-width and look-alike letters
+and digits that stand for letters become plain letters, letters apart by marks
+("i.d.i.o.t") one word, and other marks spaces.
 Entries are word beginnings, or whole words if they end with a space.  A match inside an exception phrase ("trash can")
 doesn't count.  The weight found is set against the length of the text.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -31,16 +34,25 @@ KNOWN_WEIGHT = 4.0
 STEM_LENGTHS = range(4, 10)
 SHORT_WORDS = (2, 3)  # lengths of words that are learned whole
 
-_FOLD = {code: " " for code in (*range(32), *range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127), 0xA0)}
-_FOLD |= str.maketrans("0134579@$", "oieastgas")
-_FOLD |= str.maketrans("АаВЕеКкМНОоРрСсТтУуХхІіЈјЅѕԁ", "aabeekkmhooppccttyyxxiijjssd")  # Cyrillic
-_FOLD |= str.maketrans("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧαινορυχ", "abezhikmnoptyxaivopux")  # Greek
-_FOLD |= {0x200B: None, 0x200D: None, 0xAD: None}
+_MARKS = {code: " " for code in (*range(32), *range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127), 0xA0)}
+_LOOK_ALIKE = str.maketrans("АаВЕеКкМНОоРрСсТтУуХхІіЈјЅѕԁ", "aabeekkmhooppccttyyxxiijjssd")  # Cyrillic
+_LOOK_ALIKE |= str.maketrans("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧαινορυχ", "abezhikmnoptyxaivopux")  # Greek
+_STANDS_FOR = str.maketrans("0134579@$!|", "oieastgasii")
+#: Accents once they are apart from their letters, and characters without width.
+_UNSEEN = re.compile("[\u0300-\u036f\u00ad\u200b-\u200d\u2060\ufeff]+")
+_SPELT_OUT = re.compile(r"(?<![a-z0-9])[a-z](?:[.*_-][a-z]){2,}(?![a-z0-9])")
+_IN_WORD = re.compile(r"[0-9@$]+(?=[a-z])|(?<=[a-z])(?:[0-9@$]+|[!|]+(?=[a-z0-9]))")
 
 
 def fold(text: str) -> str:
-    """Lower case with disguises undone; words are apart by spaces and one stands at the start."""
-    return " " + text.translate(_FOLD).lower()
+    """Lower case with disguises undone; words are apart by spaces and one stands at the start.
+
+    Digits and signs become letters only beside letters, so that numbers and prices stay as they are.
+    """
+    if not text.isascii():
+        text = _UNSEEN.sub("", unicodedata.normalize("NFKD", text)).translate(_LOOK_ALIKE)
+    text = _SPELT_OUT.sub(lambda m: m[0][::2], text.lower())
+    return " " + _IN_WORD.sub(lambda m: m[0].translate(_STANDS_FOR), text).translate(_MARKS)
 
 
 @dataclass
@@ -89,7 +101,7 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: tuple[Counter, Counter] = (Counter(), Counter())
     for batch in batches:
         for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist(), strict=True):
-            found = set(fold(text or "").split())
+            found = {word for word in fold(text or "").split() if not word.isdigit()}
             counts[label].update({word[:n] for word in found for n in STEM_LENGTHS if len(word) >= n})
             counts[label].update(f"{word} " for word in found if len(word) in SHORT_WORDS)
     stems = list(counts[0].keys() | counts[1].keys())
