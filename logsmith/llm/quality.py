@@ -5,6 +5,9 @@ corpus.  With the share of good texts in the corpus known (the class prior),
 the risk of taking unlabelled texts for bad ones is corrected by the good ones
 among them; the corrected part may not fall below zero, which keeps a flexible
 model from fitting the noise (the non-negative unbiased risk).
+
+The unlabelled side is every text of the corpus: one pass groups like texts, and
+each group counts with its mean features and its size.
 """
 
 from __future__ import annotations
@@ -20,8 +23,10 @@ from pyspark.sql import types as T
 
 from logsmith.llm.texts import LOWER, SPACE, utf8_slices, word_hashes, words
 
-#: Texts of each kind that training reads at most.
+#: Labelled texts that training reads at most.
 SAMPLE_ROWS = 6_000
+#: Unlabelled texts are grouped by the signs of so many projections of their features.
+GROUP_BITS = 12
 
 _KINDS = np.zeros(256, np.int64)  # other marks
 _KINDS[SPACE] = 1
@@ -82,17 +87,21 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(self.scale * self.output(x) + self.shift, -30, 30)))
 
 
-def fit_non_negative(positive: np.ndarray, unlabelled: np.ndarray, prior: float, hidden: int = 16, steps: int = 1500, seed: int = 7) -> Model:
-    """Minimises ``prior * R+(positive) + max(0, R-(unlabelled) - prior * R-(positive))`` with the logistic loss."""
-    rng, both = np.random.default_rng(seed), np.concatenate([positive, unlabelled])
-    mean, spread = both.mean(0), both.std(0) + 1e-3
-    w = [rng.normal(0, 0.3, (both.shape[1], hidden)), np.zeros(hidden), rng.normal(0, 0.3, hidden), np.zeros(1)]
+def fit_non_negative(positive: np.ndarray, unlabelled: np.ndarray, sizes: np.ndarray, prior: float, hidden: int = 16, steps: int = 1500, seed: int = 7) -> Model:
+    """Minimises ``prior * R+(positive) + max(0, R-(unlabelled) - prior * R-(positive))`` with the logistic loss.
+
+    Row i of ``unlabelled`` stands for ``sizes[i]`` texts.
+    """
+    rng, share = np.random.default_rng(seed), sizes / sizes.sum()
+    mean = share @ unlabelled
+    spread = np.sqrt(share @ (unlabelled - mean) ** 2) + 1e-3
+    upto = np.cumsum(share)[:-1]
+    w = [rng.normal(0, 0.3, (len(mean), hidden)), np.zeros(hidden), rng.normal(0, 0.3, hidden), np.zeros(1)]
     model = Model(mean, spread, w)
     m, v = [np.zeros_like(a) for a in w], [np.zeros_like(a) for a in w]
-    sets = [np.clip((a - mean) / spread, -8, 8) for a in (positive, unlabelled)]
+    good, web = (np.clip((a - mean) / spread, -8, 8) for a in (positive, unlabelled))
     for step in range(1, steps + 1):
-        p, u = (a[rng.integers(0, len(a), 512)] for a in sets)
-        x = np.concatenate([p, u])
+        x = np.concatenate([good[rng.integers(0, len(good), 512)], web[np.searchsorted(upto, rng.random(512), "right")]])
         h = np.tanh(x @ w[0] + w[1])
         chance = 1 / (1 + np.exp(-np.clip(h @ w[2] + w[3], -30, 30)))
         loss_as_bad = -np.log(1 - chance + 1e-12)
@@ -126,20 +135,43 @@ def calibrate(model: Model, x: np.ndarray, good: np.ndarray) -> Model:
     return model
 
 
-def sample_texts(docs: DataFrame, labels: DataFrame | None, rows: int) -> DataFrame:
-    """``text`` (and ``label``) of the ``rows`` documents with the lowest hashes of their ids; the sample is bounded, so it is broadcast."""
-    ids = docs.select("doc_id") if labels is None else labels
-    ids = ids.where("doc_id is not null").dropDuplicates(["doc_id"]) if labels is None else ids.where("doc_id is not null").groupBy("doc_id").agg(F.max("label").alias("label"))
+def sample_texts(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """``text, label`` of the ``rows`` labelled documents with the lowest hashes of their ids; the ids are bounded, so they are broadcast.
+
+    Of documents with the same id the text that sorts first is taken, and of their labels the highest.
+    """
+    ids = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max("label").alias("label"))
     chosen = ids.orderBy(F.xxhash64(F.col("doc_id"), F.lit("sample")), "doc_id").limit(rows)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.min("label").alias("label")).drop("doc_id")
+
+
+def group_texts(docs: DataFrame, mean: np.ndarray, spread: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean features and sizes of at most ``2 ** GROUP_BITS`` groups that hold every text of ``docs``.
+
+    A group's texts lie on the same side of ``mean`` in every one of ``GROUP_BITS`` random directions.
+    """
+    directions = np.random.default_rng(5).normal(size=(N_FEATURES, GROUP_BITS)) / spread[:, None]
+
+    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((1 << GROUP_BITS, N_FEATURES + 1))
+        for batch in batches:
+            x = features(batch.column("text"))
+            np.add.at(sums, ((x - mean) @ directions > 0) @ (1 << np.arange(GROUP_BITS)), np.column_stack([x, np.ones(len(x))]))
+        used = np.flatnonzero(sums[:, -1])
+        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(column) for column in sums[used].T.copy())], names)
+
+    names = ["group", *(f"x{k}" for k in range(N_FEATURES)), "size"]
+    found = docs.select("text").mapInArrow(grouped, "group long, " + ", ".join(f"{name} double" for name in names[1:]))
+    table = found.groupBy("group").agg(*[F.sum(name).alias(name) for name in names[1:]]).orderBy("group").toArrow()
+    sums = np.column_stack([table[name].to_numpy() for name in names[1:]])
+    return np.round(sums[:, :-1] / sums[:, -1:], 9), sums[:, -1]  # rounded, for the order of a sum's terms varies
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Model | None:
-    """Fits the classifier from ``labels`` (``doc_id, label``; 1 is good) and unlabelled texts of ``docs``.
+    """Fits the classifier from ``labels`` (``doc_id, label``; 1 is good) and all texts of ``docs``.
 
-    Reads at most ``rows`` labelled and ``rows`` unlabelled texts.  Labelled
-    texts also give the class prior and the scale of the scores.  Returns None
-    if no document has the label 1.
+    Reads at most ``rows`` labelled texts, which also give the class prior and
+    the scale of the scores.  Returns None if no document has the label 1.
     """
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,20 +179,17 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Model
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), N_FEATURES).cast(pa.list_(pa.float32()))], ["label", "x"])
 
     labels = labels.where("label is not null").select("doc_id", F.col("label").cast("int").alias("label"))
-    known = sample_texts(docs, labels, rows).select("text", "label")
-    web = sample_texts(docs, None, rows).select("text", F.lit(None).cast("int").alias("label"))
-    table = known.unionByName(web).mapInArrow(vectors, "label int, x array<float>").toArrow()
+    table = sample_texts(docs, labels, rows).select("text", "label").mapInArrow(vectors, "label int, x array<float>").toArrow()
     if not table.num_rows:
         return None
     label, x = table["label"].to_numpy(), np.stack(table["x"].to_numpy()).astype(float)
-    order = np.lexsort((*x.T, np.nan_to_num(label, nan=-1)))  # the same model however the rows arrive
+    order = np.lexsort((*x.T, label))  # the same model however the rows arrive
     label, x = label[order], x[order]
-    labelled = ~np.isnan(label.astype(float))
-    good = labelled & (label == 1)
-    if not good.any() or labelled.all():
+    if not (label == 1).any():
         return None
-    model = fit_non_negative(x[good], x[~labelled], float(np.clip(label[labelled].mean(), 0.02, 0.98)))
-    return calibrate(model, x[labelled], label[labelled].astype(float))
+    groups, sizes = group_texts(docs, x.mean(0), x.std(0) + 1e-3)
+    model = fit_non_negative(x[label == 1], groups, sizes, float(np.clip(label.mean(), 0.02, 0.98)))
+    return calibrate(model, x, label.astype(float))
 
 
 def score(docs: DataFrame, model: Model | None) -> DataFrame:

@@ -240,6 +240,24 @@ def test_toxicity_undoes_disguises():
     weight = lambda text: lexicon.measure(lexicon.automaton(), text)[0]
     assert weight("you 1d10t!") == weight("you іdiоt") == weight("IDIOTS") == 4.0
     assert weight("the trash can is full") == weight("kidiot") == 0.0
+    for disguised in ("ｉｄｉｏｔ", "ïdíôt", "𝐢𝐝𝐢𝐨𝐭", "id!ot", "i.d.i.o.t", "I-D-I-O-T!", "id\u200biot"):
+        assert weight(f"you {disguised} there") == 4.0, disguised
+    short = toxicity.Lexicon({"ass ": 4.0})
+    found = [short.measure(short.automaton(), text)[0] for text in ("it costs 455 euros", "it costs $455", "455", "an a55", "an @ss")]
+    assert found == [0, 0, 0, 4, 4]
+
+
+def test_every_unlabelled_text_counts(docs, rows):
+    x = quality.features(pa.array([r[1] for r in rows]))
+    groups, sizes = quality.group_texts(docs, x.mean(0), x.std(0) + 1e-3)
+    assert sizes.sum() == len(rows) and len(sizes) > len(rows) / 4
+    assert np.allclose(sizes @ groups, x.sum(0), atol=1e-5)
+
+
+def test_repeated_ids_give_one_text_to_train_on(spark):
+    docs = spark.createDataFrame([(1, "b"), (1, "a"), (1, None), (2, "c"), (None, "d")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (1, 1), (2, 0), (None, 1)], "doc_id long, label int")
+    assert sorted(map(tuple, quality.sample_texts(docs, labels, 10).collect())) == [("a", 1), ("c", 0)]
 
 
 def test_toxicity_learns_rare_and_short_insults(spark):
