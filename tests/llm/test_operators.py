@@ -100,6 +100,15 @@ def test_near_duplicates(docs, no_docs, rows):
     assert near.near_duplicates(no_docs).count() == 0
 
 
+def test_a_common_phrase_alone_makes_no_family(spark, monkeypatch):
+    monkeypatch.setattr(near, "shingle_frequencies", lambda docs, size: np.zeros(1 << near.SKETCH_BITS, np.uint32))  # the phrase isn't known as frequent
+    rng = np.random.default_rng(3)
+    texts = [(n, " ".join(map(str, rng.integers(0, 1 << 40, 300))) + " see the terms of use before you copy") for n in range(200)]
+    sets = near._signatures(spark.createDataFrame(texts, "doc_id long, text string"), 4, 85).withColumn("number", F.col("doc_id"))
+    held = sets.select(F.explode("rare").alias("shingle")).groupBy("shingle").count().agg(F.max("count")).first()[0]
+    assert held > near.PAIRED and near._families(sets, 85).count() == 0
+
+
 def test_outlines_bound_what_two_sets_share():
     rng = np.random.default_rng(8)
     for n in (1, 7, 90, 5_000):
