@@ -1,8 +1,8 @@
 """Streaming counts: requests per event-time window, error alerts, running top URLs.
 
-Each stream keeps one stateful aggregation keyed by the request second
-(plus the URL for the ranking), so late rows are dropped by their own
-time.  Every micro-batch writes the keys it updated, tagged with its batch
+Each stream keeps one stateful aggregation keyed by the request second and
+the delivery (plus the URL for the ranking), so late rows are dropped by their
+own time.  Every micro-batch writes the keys it updated, tagged with its batch
 id, through ``foreachBatch``; the latest version of each key is the
 stream's state.
 
@@ -25,7 +25,7 @@ from logsmith.functions.predicates import bytes_or_zero, count_rows, is_error
 from logsmith.functions.time import truncate_seconds
 from logsmith.operators.topk import top_k
 from logsmith.session import path_exists
-from logsmith.streaming.source import kept_rows, parsed_stream, prepare_session
+from logsmith.streaming.source import kept_rows, on_time, parsed_stream, prepare_session
 
 #: What follows a micro-batch: takes the session and the batch id.
 AfterBatch = Callable[[SparkSession, int], None]
@@ -44,10 +44,10 @@ def _versioned_sink(path: str, after: AfterBatch | None):
 def start_second_counts(
     spark: SparkSession, landing: str, state_path: str, checkpoint: str, by_url: bool = False, after: AfterBatch | None = None
 ) -> StreamingQuery:
-    """Per-second (and per-URL) requests, errors and bytes of kept rows, in update mode."""
+    """Per-second and per-delivery (and per-URL) requests, errors and bytes of kept rows, in update mode."""
     prepare_session(spark)
     rows = kept_rows(parsed_stream(spark, landing))
-    keys = ["Timestamp", "URL"] if by_url else ["Timestamp"]
+    keys = ["Timestamp", "delivery", "URL"] if by_url else ["Timestamp", "delivery"]
     if by_url:
         rows = rows.where(F.col("URL").isNotNull())
     counts = rows.groupBy(*keys).agg(
@@ -57,7 +57,7 @@ def start_second_counts(
     )
     return (
         counts.writeStream.outputMode("update")
-        .foreachBatch(_versioned_sink(state_path, after))
+        .foreachBatch(on_time(_versioned_sink(state_path, after)))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -108,7 +108,7 @@ def _emit(result: DataFrame, path: str, batch_id: int) -> None:
 
 def _state_between(spark: SparkSession, folder: str, start: int | None, end: int | None) -> DataFrame:
     """The state of the seconds from ``start`` up to ``end`` (epoch seconds, None for no bound)."""
-    state = latest_state(spark, f"{folder}/state", ["Timestamp"])
+    state = latest_state(spark, f"{folder}/state", ["Timestamp", "delivery"])
     if start is not None:
         state = state.where(F.col("Timestamp") >= F.timestamp_seconds(F.lit(start)))
     return state if end is None else state.where(F.col("Timestamp") < F.timestamp_seconds(F.lit(end)))
@@ -133,7 +133,7 @@ def start_windows(
 
     def emit_final(session: SparkSession, batch_id: int) -> None:
         start, end = (_final_until(session, folder, minutes, b) for b in (batch_id - 1, batch_id))
-        closed = _state_between(session, folder, start, end) if end is not None else latest_state(session, f"{folder}/state", ["Timestamp"]).limit(0)
+        closed = _state_between(session, folder, start, end) if end is not None else latest_state(session, f"{folder}/state", ["Timestamp", "delivery"]).limit(0)
         _emit(pick(windowed_counts(closed, minutes)), f"{folder}/results", batch_id)
 
     return start_second_counts(spark, landing, f"{folder}/state", f"{folder}/checkpoint", after=emit_final)
@@ -156,7 +156,7 @@ def start_top_urls(spark: SparkSession, landing: str, folder: str, k: int = 10)
     """Count requests per URL and emit the ranking after every micro-batch."""
 
     def rank(session: SparkSession, batch_id: int) -> None:
-        state = latest_state(session, f"{folder}/state", ["Timestamp", "URL"])
+        state = latest_state(session, f"{folder}/state", ["Timestamp", "delivery", "URL"])
         _emit(top_urls(state, k), f"{folder}/results", batch_id)
 
     return start_second_counts(spark, landing, f"{folder}/state", f"{folder}/checkpoint", by_url=True, after=rank)

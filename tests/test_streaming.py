@@ -63,6 +63,18 @@ def test_files_of_one_delivery_do_not_make_each_other_late(spark, tmp_path):
         assert {r["URL"] for r in run_ingest(spark, paths).collect()} == {"/new", "/old"}
 
 
+def test_one_run_over_many_deliveries_judges_each_row_by_its_own(spark, tmp_path):
+    landing, folder = tmp_path / "landing", str(tmp_path / "windows")
+    old, edge, new = "01/Mar/2024:11:59:59", "01/Mar/2024:12:00:00", "02/Mar/2024:12:00:00"
+    for number, rows in ((9, [(old, "/early"), (old, "/both")]), (10, [(new, "/new"), (old, "/early")]), (11, [(old, "/late"), (old, "/both"), (edge, "/edge"), (new, "/new")])):
+        (landing / f"delivery={number}").mkdir(parents=True)
+        write_arrival(str(landing / f"delivery={number}"), "a.txt", [line(*row) for row in rows], 2_000 - number)
+    paths = StreamPaths(str(landing), *(str(tmp_path / x) for x in ("store", "quarantine", "ck")))
+    assert sorted(r["URL"] for r in run_ingest(spark, paths).collect()) == ["/both", "/early", "/edge", "/new"]
+    counts.start_windows(spark, str(landing), folder, 5).awaitTermination()
+    assert sorted(r.requests for r in counts.emitted_and_open(spark, folder, 5).collect()) == [1, 2, 3]
+
+
 def test_streams_and_batch_loads_share_a_store(spark, tmp_path):
     raw = lambda urls: spark.createDataFrame([(line("02/Mar/2024:12:00:00", u),) for u in urls], "value string")
     landing, store = tmp_path / "landing", str(tmp_path / "store")
