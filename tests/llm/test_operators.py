@@ -139,6 +139,18 @@ def test_repeated_passages(docs, no_docs, rows, segments, monkeypatch):
     assert repeats.without_repeats(no_docs).count() == 0
 
 
+def test_large_shards_are_sorted_in_pieces(monkeypatch):
+    sorted_at_once, sort = [], repeats.suffix_array
+    monkeypatch.setattr(repeats, "suffix_array", lambda text, depth: sorted_at_once.append(len(text)) or sort(text, depth))
+    noise = np.random.default_rng(5).integers(0, 256, (800, 1_000), np.uint8)
+    segments = [row.tobytes() for row in noise] + [row.tobytes()[:700] for row in noise]
+    n, anchors = len(segments), list(range(800)) * 2
+    columns = {"doc_id": range(n), "text_hash": [0] * n, "anchor": anchors, "part": [0] * n, "copies": [1] * n, "spread": [False] * n, "start": [0] * n, "end": map(len, segments), "bytes": segments}
+    found = repeats._shard(400)(pa.table({name: list(values) for name, values in columns.items()}))
+    assert max(sorted_at_once) <= repeats.SORTED_BYTES + n and len(sorted_at_once) > 1
+    assert sorted(found["doc_id"].to_pylist()) == list(range(n)) and set(map(tuple, found["spans"].to_pylist())) == {(0, 700)}
+
+
 def test_personal_data(docs, no_docs):
     found = {r.text: r for r in private.personal_spans(docs).select("row.text", "known", "spans").collect()}
     parts = lambda start: next([t[s.start : s.end] for s in r.spans] for t, r in found.items() if t and t.startswith(start))
