@@ -25,7 +25,7 @@ from logsmith.functions.predicates import bytes_or_zero, count_rows, is_error
 from logsmith.functions.time import truncate_seconds
 from logsmith.operators.topk import top_k
 from logsmith.session import path_exists
-from logsmith.streaming.source import kept_rows, on_time, parsed_stream, prepare_session
+from logsmith.streaming.source import kept_rows, on_time, parsed_stream, prepare_session, start_stateful
 
 #: What follows a micro-batch: takes the session and the batch id.
 AfterBatch = Callable[[SparkSession, int], None]
@@ -55,13 +55,13 @@ def start_second_counts(
         F.count_if(is_error()).cast("bigint").alias("errors"),
         F.sum("ResponseSize").alias("bytes"),
     )
-    return (
+    stream = (
         counts.writeStream.outputMode("update")
         .foreachBatch(on_time(_versioned_sink(state_path, after)))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    return start_stateful(spark, stream)
 
 
 def latest_state(spark: SparkSession, state_path: str, keys: list[str]) -> DataFrame:

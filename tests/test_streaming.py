@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from logsmith.streaming import counts
 from logsmith.operators.parse import parse_access_lines
 from logsmith.plans.ingest import ingest_access_logs, rerun_safe_ingest
@@ -149,3 +151,28 @@ def test_ranking_follows_every_delivery(spark, tmp_path):
         write_arrival(str(landing), name, [line("02/Mar/2024:12:00:00", f"/{u}") for u in urls], 1_000)
         counts.start_top_urls(spark, str(landing), folder, 1).awaitTermination()
         assert [tuple(r) for r in counts.latest_ranking(spark, folder).collect()] == best
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """A session that shuffles to far more partitions than it has cores; gives the most that a stream should use."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    yield 2 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def state_partitions(checkpoint) -> int:
+    return sum(name.isdigit() for name in os.listdir(f"{checkpoint}/state/0"))
+
+
+def landing_with_one_file(tmp_path) -> str:
+    (tmp_path / "landing").mkdir()
+    write_arrival(str(tmp_path / "landing"), "a.txt", [line("02/Mar/2024:12:00:00", "/a")], 1_000)
+    return str(tmp_path / "landing")
+
+
+def test_window_counts_keep_their_state_in_few_partitions(spark, tmp_path, many_partitions):
+    counts.start_windows(spark, landing_with_one_file(tmp_path), str(tmp_path / "windows"), 5).awaitTermination()
+    assert 0 < state_partitions(tmp_path / "windows/checkpoint") <= many_partitions
