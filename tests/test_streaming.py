@@ -176,3 +176,8 @@ def landing_with_one_file(tmp_path) -> str:
 def test_window_counts_keep_their_state_in_few_partitions(spark, tmp_path, many_partitions):
     counts.start_windows(spark, landing_with_one_file(tmp_path), str(tmp_path / "windows"), 5).awaitTermination()
     assert 0 < state_partitions(tmp_path / "windows/checkpoint") <= many_partitions
+
+
+def test_alerts_keep_their_state_in_few_partitions(spark, tmp_path, many_partitions):
+    counts.start_windows(spark, landing_with_one_file(tmp_path), str(tmp_path / "alerts"), 15, counts.failing).awaitTermination()
+    assert 0 < state_partitions(tmp_path / "alerts/checkpoint") <= many_partitions
