@@ -181,3 +181,8 @@ def test_window_counts_keep_their_state_in_few_partitions(spark, tmp_path, many_
 def test_alerts_keep_their_state_in_few_partitions(spark, tmp_path, many_partitions):
     counts.start_windows(spark, landing_with_one_file(tmp_path), str(tmp_path / "alerts"), 15, counts.failing).awaitTermination()
     assert 0 < state_partitions(tmp_path / "alerts/checkpoint") <= many_partitions
+
+
+def test_rankings_keep_their_state_in_few_partitions(spark, tmp_path, many_partitions):
+    counts.start_top_urls(spark, landing_with_one_file(tmp_path), str(tmp_path / "ranking")).awaitTermination()
+    assert 0 < state_partitions(tmp_path / "ranking/checkpoint") <= many_partitions
