@@ -186,3 +186,10 @@ def test_alerts_keep_their_state_in_few_partitions(spark, tmp_path, many_partiti
 def test_rankings_keep_their_state_in_few_partitions(spark, tmp_path, many_partitions):
     counts.start_top_urls(spark, landing_with_one_file(tmp_path), str(tmp_path / "ranking")).awaitTermination()
     assert 0 < state_partitions(tmp_path / "ranking/checkpoint") <= many_partitions
+
+
+def test_restarted_loads_keep_their_state_in_few_partitions(spark, tmp_path, many_partitions):
+    paths = StreamPaths(landing_with_one_file(tmp_path), *(str(tmp_path / x) for x in ("store", "quarantine", "ck")))
+    run_until_caught_up(spark, paths)
+    assert run_ingest(spark, paths).count() == 1
+    assert 0 < state_partitions(tmp_path / "ck/store") <= many_partitions
