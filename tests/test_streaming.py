@@ -193,3 +193,10 @@ def test_restarted_loads_keep_their_state_in_few_partitions(spark, tmp_path, man
     run_until_caught_up(spark, paths)
     assert run_ingest(spark, paths).count() == 1
     assert 0 < state_partitions(tmp_path / "ck/store") <= many_partitions
+
+
+def test_loads_into_a_filled_store_keep_their_state_in_few_partitions(spark, tmp_path, many_partitions):
+    paths = StreamPaths(landing_with_one_file(tmp_path), *(str(tmp_path / x) for x in ("store", "quarantine", "ck")))
+    write_store(parse_access_lines(spark.createDataFrame([(line("02/Mar/2024:12:00:00", "/a"),)], "value string")), paths.store)
+    assert run_ingest(spark, paths, skip_stored=True).count() == 1
+    assert 0 < state_partitions(tmp_path / "ck/store") <= many_partitions
