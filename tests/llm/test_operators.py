@@ -100,6 +100,14 @@ def test_near_duplicates(docs, no_docs, rows):
     assert near.near_duplicates(no_docs).count() == 0
 
 
+def test_near_duplicates_free_their_disk_space(docs, monkeypatch):
+    deleted, discard = [], near.discard
+    monkeypatch.setattr(near, "discard", lambda table: deleted.append(table.columns) or discard(table))
+    plan = near.one_of_each(docs)._jdf.queryExecution().sparkPlan().toString()
+    assert sum("rare" in columns for columns in deleted) == 2  # the signatures and the sets
+    assert "BroadcastNestedLoopJoin BuildRight, LeftAnti" in plan  # texts that stay anyway aren't shuffled
+
+
 def test_a_common_phrase_alone_makes_no_family(spark, monkeypatch):
     monkeypatch.setattr(near, "shingle_frequencies", lambda docs, size: np.zeros(1 << near.SKETCH_BITS, np.uint32))  # the phrase isn't known as frequent
     rng = np.random.default_rng(3)
