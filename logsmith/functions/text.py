@@ -12,7 +12,8 @@ WHITESPACE_CLASS = (
 )
 
 _OUTER_WHITESPACE = rf"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$"
-TOKEN_PATTERN = rf"[^{WHITESPACE_CLASS}]+"
+# Printable ASCII, which is most text, is passed over first: looking up a character in the long class is slow.
+TOKEN_PATTERN = rf"[!-~]++[^{WHITESPACE_CLASS}]*+|[^{WHITESPACE_CLASS}]++"
 
 
 def trim_whitespace(c: Column) -> Column:

@@ -46,7 +46,7 @@ def start_second_counts(
 ) -> StreamingQuery:
     """Per-second and per-delivery (and per-URL) requests, errors and bytes of kept rows, in update mode."""
     prepare_session(spark)
-    rows = kept_rows(parsed_stream(spark, landing))
+    rows = kept_rows(parsed_stream(spark, landing, with_params=False))
     keys = ["Timestamp", "delivery", "URL"] if by_url else ["Timestamp", "delivery"]
     if by_url:
         rows = rows.where(F.col("URL").isNotNull())

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from logsmith.functions.text import tokens
 from logsmith.operators.parse import clean_lines, parse_lines, rejected_reason_counts
 from logsmith.sources.tables import read_log_lines
 
@@ -100,3 +101,16 @@ def test_parse_law_on_tables(spark, sf_medium):
     assert cleaned.where(F.col("value").rlike(r"^\s|\s$") | (F.col("value") == "")).count() == 0
     reasons = {r["reason"]: r["lines"] for r in rejected_reason_counts(lines, "line").collect()}
     assert reasons == {k: v for k, v in counts.items() if k not in (None, "blank")}
+
+
+def test_rows_without_parameters_equal_the_others(spark, sf_small):
+    lines = read_log_lines(spark, sf_small)
+    whole, short = parse_lines(lines, "line"), parse_lines(lines, "line", with_params=False)
+    assert short.columns == [c for c in whole.columns if c != "QueryParams"]
+    assert short.exceptAll(whole.drop("QueryParams")).count() == 0 and short.count() == whole.count()
+
+
+def test_tokens_are_apart_by_any_white_space(spark):
+    made_up = ["", " ", "GET /a HTTP/1.1", "\u3000é/x~\x7f!\x85漢\xa0😀a\x1fb\x00c ", "\u2028\u2029", "a\x1bé b", "é" * 50_000 + " x"]
+    found = spark.createDataFrame([(text,) for text in made_up], "text string").select("text", tokens(F.col("text")).alias("tokens")).collect()
+    assert [r.tokens for r in found] == [r.text.split() for r in found]
