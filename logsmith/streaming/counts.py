@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -67,13 +67,8 @@ def start_second_counts(
 def latest_state(spark: SparkSession, state_path: str, keys: list[str]) -> DataFrame:
     """The latest written version of every key (a replayed batch writes the same rows)."""
     versions = spark.read.parquet(state_path)
-    w = Window.partitionBy(*keys)
-    latest = versions.withColumn("_latest", F.max("batch_id").over(w))
-    return versions_latest(latest).dropDuplicates(keys)
-
-
-def versions_latest(versions: DataFrame) -> DataFrame:
-    return versions.where(F.col("batch_id") == F.col("_latest")).drop("_latest")
+    values = [F.max_by(c, "batch_id").alias(c) for c in versions.columns if c not in (*keys, "batch_id")]
+    return versions.groupBy(*keys).agg(*values, F.max("batch_id").alias("batch_id"))
 
 
 def windowed_counts(state: DataFrame, minutes: int) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from logsmith.streaming import counts
+from logsmith.streaming import counts, ingest
 from logsmith.operators.parse import parse_access_lines
 from logsmith.plans.ingest import ingest_access_logs, rerun_safe_ingest
 from logsmith.sources.store import read_store, write_store
@@ -153,6 +153,21 @@ def test_ranking_follows_every_delivery(spark, tmp_path):
         assert [tuple(r) for r in counts.latest_ranking(spark, folder).collect()] == best
 
 
+def test_the_latest_state_needs_no_sort(spark, tmp_path):
+    made_up = [(1, 9, "/a", 2, 1, None, 0), (1, 9, "/a", 5, 1, 7, 3), (1, 9, "/a", 5, 1, 7, 3), (1, 9, None, 4, 0, 1, 1), (2, 9, "/a", 1, 0, None, 2)]
+    spark.createDataFrame(made_up, "Timestamp long, delivery long, URL string, requests long, errors long, bytes long, batch_id long").write.parquet(str(tmp_path / "state"))
+    latest = counts.latest_state(spark, str(tmp_path / "state"), ["Timestamp", "delivery", "URL"])
+    assert {tuple(r) for r in latest.collect()} == set(made_up[2:]) and latest.count() == 3
+    assert "Sort" not in latest._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_quarantine_stream_parses_no_parameters(spark, tmp_path, monkeypatch):
+    parsed, parse = [], ingest.parsed_stream
+    monkeypatch.setattr(ingest, "parsed_stream", lambda *a, **b: parsed.append(parse(*a, **b)) or parsed[-1])
+    run_ingest(spark, StreamPaths(landing_with_one_file(tmp_path), *(str(tmp_path / x) for x in ("store", "quarantine", "ck"))))
+    assert ["QueryParams" in rows.columns for rows in parsed] == [True, False]
+
+
 @pytest.fixture
 def many_partitions(spark):
     """A session that shuffles to far more partitions than it has cores; gives the most that a stream should use."""
