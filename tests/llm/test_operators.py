@@ -62,6 +62,18 @@ def test_bpe_gives_the_ids_of_tiktoken(docs, no_docs):
     assert bpe.encode(no_docs, tokens).count() == 0
 
 
+def test_bpe_remembers_a_word_of_one_piece_only_once():
+    words = bpe.SpacedWords([bytes([b]) for b in range(256)], bpe.PATTERN)
+    assert words.encode("ab cd ef, cd").tolist() == list(b"ab cd ef, cd")
+    assert set(words) == {"cd", "ef,"} and set(words.pieces) == {"ab", " ef", ","}
+
+
+def test_bpe_keeps_ids_beside_their_rows_in_large_batches(spark):
+    docs = spark.range(1200, numPartitions=1).selectExpr("id", "concat('no. ', id) AS text")
+    encoded = bpe.encode(docs, [bytes([b]) for b in range(256)])
+    assert encoded.where("decoded = encode(row.text, 'utf-8') AND size(ids) = length(row.text)").count() == 1200
+
+
 @pytest.mark.parametrize("step", [1, 40, 10_000])
 def test_sets_meet_across_batches(step):
     rng = np.random.default_rng(0)
